@@ -21,13 +21,13 @@ def utc_day(ts: Column | str) -> Column:
 def parse_date_lenient(text: Column | str) -> Column:
     """An ISO date, else ``M/d/yyyy``, else null; impossible days are null."""
     c = _col(text)
-    return F.coalesce(c.try_cast("date"), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.coalesce(c.try_cast("date"), F.try_to_date(c, "M/d/yyyy"))
 
 
 def date_from_filename(path: Column | str) -> Column:
     """The valid ``yyyyMMdd`` date between the last ``_`` and a final ``.csv``, else null."""
     digits = F.regexp_extract(_col(path), r"_([0-9]{8})\.csv$", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def yyyymmdd_int(day: Column | str) -> Column:
@@ -39,6 +39,6 @@ def valid_yyyymmdd_int(value: Column | str) -> Column:
     """True when an integer cursor is an eight-digit ``yyyyMMdd`` valid calendar date."""
     text = _col(value).cast("string")
     return F.coalesce(
-        text.rlike("^[0-9]{8}$") & F.try_to_date(text, F.lit("yyyyMMdd")).isNotNull(),
+        text.rlike("^[0-9]{8}$") & F.try_to_date(text, "yyyyMMdd").isNotNull(),
         F.lit(False),
     )
