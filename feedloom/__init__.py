@@ -10,3 +10,16 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_task_code_by_value() -> None:
+    """Send this package's task functions (``mapInPandas`` bodies) to Python workers by value,
+    so executors run them without the package being installed there."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_task_code_by_value()
