@@ -2,11 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "INT": IntegerType(),
+    "DATE": DateType(),
+    "TIMESTAMP": TimestampType(),
+}
+
+
+def _type(name: str) -> DataType:
+    decimal = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", name)
+    return DecimalType(int(decimal.group(1)), int(decimal.group(2))) if decimal else _TYPES[name]
 
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(columns: str) -> StructType:
+    """A schema from ``name TYPE`` pairs separated by commas (names may be back-quoted)."""
+    pairs = re.findall(r"(`[^`]+`|\w+)\s+(DECIMAL\(\d+,\d+\)|\w+)", columns)
+    return StructType([StructField(n.strip("`"), _type(t)) for n, t in pairs])
 
 
 # Firm attributes from the CRM, one slice per as_of_date.

@@ -1,0 +1,19 @@
+-- Advisor number to one contact id among current contacts at eligible current accounts.
+WITH contacts AS (
+  SELECT * FROM crm_contacts WHERE __END_AT IS NULL AND Rep_CRD__c IS NOT NULL
+),
+eligible AS (
+  SELECT DISTINCT Id FROM crm_accounts
+  WHERE __END_AT IS NULL AND (Funds_Available__c LIKE '%OZ%' OR Funds_Available__c LIKE '%All Funds%')
+),
+matched AS (
+  SELECT * FROM contacts WHERE AccountId IN (SELECT Id FROM eligible)
+)
+SELECT Rep_CRD__c AS crd_number, X18_Digit_Contact_ID__c AS sf_18_digit_id
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY Rep_CRD__c ORDER BY LastModifiedDate DESC, X18_Digit_Contact_ID__c NULLS FIRST
+  ) AS rn
+  FROM matched
+)
+WHERE rn = 1
