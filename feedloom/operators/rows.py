@@ -27,20 +27,26 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
 
 
 def greatest_per_group(
-    df: DataFrame, keys: Sequence[str], rank_cols: Sequence[Column | str], carry: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    rank_cols: Sequence[Column | str],
+    carry: Sequence[str],
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per group: the greatest ``rank_cols`` tuple (nulls lowest), with ``carry`` columns.
 
-    Written as ``max(struct(...))`` so the choice is a partial-then-final hash
-    aggregate: a hot key is reduced inside each task before the shuffle.
-    Later struct fields break ties of earlier ones, so listing every carried
-    column after the ranking columns gives a total order.
+    The carried columns break the remaining ties in the same way (descending,
+    nulls lowest), so the choice is total.  It is a top-1 window per group
+    (``WindowGroupLimit``).  ``cluster_by`` (a prefix of the keys) hash-
+    partitions the rows once on it, so a following window over the same
+    columns (the history builders') reuses the shuffle and the sort.
     """
     fields = [F.col(c) if isinstance(c, str) else c for c in rank_cols]
-    names = [f"__r{i}" for i in range(len(fields))]
-    packed = F.struct(*[f.alias(n) for f, n in zip(fields, names, strict=True)], *[F.col(c) for c in carry])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in carry])
+    order = [f.desc_nulls_last() for f in fields] + [F.col(f"`{c}`").desc_nulls_last() for c in carry]
+    source = df.repartition(*[F.col(f"`{c}`") for c in cluster_by]) if cluster_by else df
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
+    best = source.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
+    return best.select(*[F.col(f"`{k}`") for k in keys], *[F.col(f"`{c}`") for c in carry if c not in keys])
 
 
 def distinct_union(frames: Sequence[DataFrame]) -> DataFrame:

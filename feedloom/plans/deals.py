@@ -84,9 +84,8 @@ def deal_history_frame(spark: SparkSession, tables: str) -> DataFrame:
 def current_state(changes: DataFrame) -> DataFrame:
     """Latest state per key; keys whose latest change is a delete are absent.
 
-    One partial-then-final aggregate: the per-key maximum of (date, load time,
-    file, delete flag, payload) is exactly the day's chosen row of the latest
-    date.
+    One top-1 window per key: the greatest (date, load time, file, delete
+    flag, payload) is exactly the day's chosen row of the latest date.
     """
     rows = changes.where(F.col("txn_id").isNotNull() & F.col("buyer_investor_id").isNotNull() & F.col(SEQUENCE).isNotNull())
     rows = rows.withColumn("__delete", is_delete_action(F.col("action")))
