@@ -34,7 +34,7 @@ def bronze_column_name(header: Column | str) -> Column:
 
 def split_key_list(text: Column | str) -> Column:
     """A comma-separated key list as an array: names trimmed, order and case kept, empties dropped."""
-    parts = F.transform(F.split(_col(text), ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(_col(text), ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     return F.filter(parts, lambda p: p != "")
 
 

@@ -486,3 +486,15 @@ def house_account_exclusions(spark: SparkSession, tables: str, as_of: dt.date |
         "contact_name",
         F.when(F.col("contact_name").startswith(HOUSE_PREFIX), F.lit("excluded")).otherwise(F.lit("kept")).alias("decision"),
     )
+
+
+def aum_quantile_boundaries(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+    """Monthly AUM quintile cut points from Spark's approximate percentile sketch.
+
+    Each value is an AUM of that month whose rank is within about ``N / accuracy``
+    of the exact rank, computed in one partial-then-final aggregate, without
+    sorting a month.
+    """
+    overall = read_table(spark, tables, "advisor_overall").where(F.col("aum").isNotNull())
+    cuts = overall.groupBy("as_of_date").agg(F.percentile_approx("aum", [0.2, 0.4, 0.6, 0.8], accuracy).alias("__p"))
+    return cuts.select("as_of_date", *[F.col("__p")[i].alias(f"p{20 * (i + 1)}") for i in range(4)])
