@@ -236,7 +236,12 @@ def overall_eligible() -> Column:
 
 
 def overall_tiebreak() -> list[Column]:
-    return [F.col("contact_id").asc_nulls_last(), F.col("crd_number").asc_nulls_last(), F.col("firm_crd").asc_nulls_last()]
+    return [
+        F.col("contact_id").asc_nulls_last(),
+        F.col("crd_number").asc_nulls_last(),
+        F.col("firm_crd").asc_nulls_last(),
+        F.col("funds_available").asc_nulls_last(),
+    ]
 
 
 def add_overall_quintile(df: DataFrame, partition_by: list[str]) -> DataFrame:
