@@ -2,11 +2,13 @@
 
 Both builders are single declarative plans: no loop over dates or keys.
 
-Change log (``versions_from_changes``): the rows are hash-partitioned once on
-the key; one row per key and sequence value is chosen by a top-1 window, and a
-second window per key (same partitioning, same sort prefix, so no further
-shuffle or sort) keeps the rows that change something and links each kept row
-to the next one.  Deletes end a version and
+Change log (``versions_from_changes``): one row per key and sequence value is
+chosen by a top-1 window that Spark splits into a map-side partial top-1
+before the shuffle on (key, sequence) and a final one after it, so a key
+holding a large share of the rows is cut to one row per sequence value inside
+each task.  A window per key then sees at most one row per key and sequence
+value; it keeps the rows that change something and links each kept row to the
+next one.  Deletes end a version and
 are dropped afterwards, so a re-insert leaves a gap.
 
 Snapshots (``versions_from_snapshots``): every snapshot date gets an index;
@@ -66,7 +68,7 @@ def choose_change_rows(
     # Payload columns follow the ranking fields inside the packed struct, so
     # they break the remaining ties without being carried twice.
     rank = [_q(load_time), _q(source_file), F.col("__delete")]
-    return greatest_per_group(cleaned, [*keys, sequence], rank, ["__delete", *payload], cluster_by=keys)
+    return greatest_per_group(cleaned, [*keys, sequence], rank, ["__delete", *payload])
 
 
 def versions_from_changes(chosen: DataFrame, keys: Sequence[str], sequence: str, payload: Sequence[str]) -> DataFrame:
@@ -127,9 +129,7 @@ def prepare_snapshots(
     """One row per key and snapshot date: null keys dropped, newest load, then greatest file and payload."""
     rows = drop_null_keys(df, [*keys, version])
     rank = [_q(load_time), _q(source_file)]
-    return greatest_per_group(rows, [*keys, version], rank, list(payload), cluster_by=keys).withColumnRenamed(
-        version, "__date"
-    )
+    return greatest_per_group(rows, [*keys, version], rank, list(payload)).withColumnRenamed(version, "__date")
 
 
 def _small(df: DataFrame, limit: int) -> DataFrame:
