@@ -103,6 +103,22 @@ def history_from_changes(
     return versions_from_changes(chosen, keys, sequence, payload)
 
 
+def latest_state(
+    df: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    payload: Sequence[str],
+    delete: Column | None = None,
+    tie_breakers: Sequence[Column] = (),
+) -> DataFrame:
+    """Type-1 replica: the latest row per key by ``sequence`` (then ``tie_breakers``, then a
+    delete before an upsert, then the greatest payload); keys whose latest row is a delete
+    are hidden.  Output: keys, payload and ``sequence``."""
+    rows = drop_null_keys(df, [*keys, sequence]).withColumn("__delete", delete if delete is not None else F.lit(False))
+    best = greatest_per_group(rows, keys, [_q(sequence), *tie_breakers, F.col("__delete")], ["__delete", *payload, sequence])
+    return best.where(~F.col("__delete")).select(*[_q(k) for k in keys], *[_q(p) for p in payload], _q(sequence))
+
+
 def snapshot_dates(df: DataFrame, version: str) -> DataFrame:
     """Distinct non-null snapshot dates, counted before any key is dropped."""
     return df.select(_q(version).alias("__date")).where("__date IS NOT NULL").distinct()

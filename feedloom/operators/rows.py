@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,18 @@ def distinct_union(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.distinct()
+
+
+def expect_or_drop(df: DataFrame, rules: dict[str, Column], name: str = "expectations") -> tuple[DataFrame, Observation]:
+    """Keep the rows passing every named rule; the observation counts, per rule, the rows failing it.
+
+    The counts are gathered while the rows flow through the job (no extra
+    pass); read them from the observation after the first action.
+    """
+    obs = Observation(name)
+    passed = {rule: F.coalesce(cond, F.lit(False)) for rule, cond in rules.items()}
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[F.count_if(~c).alias(rule) for rule, c in passed.items()])
+    keep = F.lit(True)
+    for c in passed.values():
+        keep = keep & c
+    return observed.where(keep), obs

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import utc_day
@@ -20,9 +20,10 @@ from feedloom.operators.history import (
     as_of,
     choose_change_rows,
     consecutive_versions,
+    latest_state,
     versions_from_changes,
 )
-from feedloom.operators.rows import greatest_per_group
+from feedloom.operators.rows import expect_or_drop
 from feedloom.session import job_dir, read_table
 from feedloom.sources.stores import read_parquet, write_state
 
@@ -47,14 +48,9 @@ def deal_changes(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "deal_changes")
 
 
-def key_rule_counts(changes: DataFrame, keys: list[str] = DEAL_KEYS) -> Observation:
-    """Observe, while the history is built, how many rows each not-null key rule drops."""
-    obs = Observation("key_rules")
-    return obs, changes.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(k).isNull()).alias(f"{k}_not_null") for k in keys],
-    )
+def key_rules(keys: list[str] = DEAL_KEYS) -> dict:
+    """One named not-null rule per key column."""
+    return {f"{k}_not_null": F.col(k).isNotNull() for k in keys}
 
 
 def build_deal_history(changes: DataFrame) -> DataFrame:
@@ -69,9 +65,9 @@ def deal_history(spark: SparkSession, tables: str) -> DataFrame:
     observation); the same-day choice, no-op suppression and delete handling
     follow ``operators.history``.
     """
-    obs, observed = key_rule_counts(deal_changes(spark, tables))
+    kept, obs = expect_or_drop(deal_changes(spark, tables), key_rules())
     root = job_dir(spark, "deal_history")
-    build_deal_history(observed).write.mode("overwrite").parquet(f"{root}/history")
+    build_deal_history(kept).write.mode("overwrite").parquet(f"{root}/history")
     write_state(spark, f"{root}/key_rules", obs.get)
     return read_parquet(spark, f"{root}/history")
 
@@ -87,13 +83,10 @@ def current_state(changes: DataFrame) -> DataFrame:
     One top-1 window per key: the greatest (date, load time, file, delete
     flag, payload) is exactly the day's chosen row of the latest date.
     """
-    rows = changes.where(F.col("txn_id").isNotNull() & F.col("buyer_investor_id").isNotNull() & F.col(SEQUENCE).isNotNull())
-    rows = rows.withColumn("__delete", is_delete_action(F.col("action")))
-    best = greatest_per_group(
-        rows, DEAL_KEYS, [F.col(SEQUENCE), F.col("load_dts"), F.col("_source_file"), F.col("__delete")],
-        ["__delete", *DEAL_PAYLOAD, SEQUENCE],
+    state = latest_state(
+        changes, DEAL_KEYS, SEQUENCE, DEAL_PAYLOAD, is_delete_action(F.col("action")), [F.col("load_dts"), F.col("_source_file")]
     )
-    return best.where(~F.col("__delete")).select(*DEAL_KEYS, *DEAL_PAYLOAD, F.col(SEQUENCE).alias("last_changed"))
+    return state.withColumnRenamed(SEQUENCE, "last_changed")
 
 
 def deal_current_state(spark: SparkSession, tables: str) -> DataFrame:
