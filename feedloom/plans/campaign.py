@@ -118,7 +118,7 @@ def firm_attributes_from(accounts: DataFrame, record_types: DataFrame, as_of: Co
     return conform(joined.select(*cols, as_of.alias("as_of_date"), F.current_timestamp().alias("loaded_at")), FIRM_ATTRIBUTES)
 
 
-def firm_attributes(accounts: DataFrame, record_types: DataFrame, as_of: dt.date, current_types: bool = True) -> DataFrame:
+def build_firm_attributes(accounts: DataFrame, record_types: DataFrame, as_of: dt.date, current_types: bool = True) -> DataFrame:
     """Current accounts with a firm number, the newest per number, with type name and rounded amounts.
 
     Record types are a type-2 history too; by default only their open versions
@@ -129,7 +129,7 @@ def firm_attributes(accounts: DataFrame, record_types: DataFrame, as_of: dt.date
     return firm_attributes_from(current_rows(accounts), types, F.lit(as_of))
 
 
-def firm_attributes_as_of(accounts: DataFrame, record_types: DataFrame, days: DataFrame) -> DataFrame:
+def build_firm_attributes_as_of(accounts: DataFrame, record_types: DataFrame, days: DataFrame) -> DataFrame:
     """Firm attributes of every date in ``days`` (column ``as_of_date``) from the CRM state at its end.
 
     The dates table is one row per month and is broadcast; each account
@@ -341,7 +341,7 @@ def run_campaign(inputs: dict[str, DataFrame], root: str, as_of: dt.date | None
     spark = inputs["advisor_vehicle"].sparkSession
     as_of = as_of or newest_month(inputs["advisor_vehicle"])
     firms_path, vehicle_path, overall_path = (f"{root}/firm_attributes", f"{root}/campaign_vehicle", f"{root}/campaign_overall")
-    firms = firm_attributes(inputs["crm_accounts"], inputs["crm_record_types"], as_of)
+    firms = build_firm_attributes(inputs["crm_accounts"], inputs["crm_record_types"], as_of)
     n_firms = replace_slice(firms, firms_path, FIRM_ATTRIBUTES, as_of)
     identity = contact_identity_from(inputs["crm_contacts"], inputs["crm_accounts"])
     identity.createOrReplaceTempView("contact_identity")
@@ -365,6 +365,36 @@ def monthly_campaign(spark: SparkSession, tables: str) -> DataFrame:
     return run_campaign(campaign_inputs(spark, tables), job_dir(spark, "campaign"))
 
 
+def firm_attributes(spark: SparkSession, tables: str, as_of: dt.date | None = None) -> DataFrame:
+    """The firm slice of the campaign for ``as_of`` (default: the newest vehicle month)."""
+    inputs = campaign_inputs(spark, tables)
+    as_of = as_of or newest_month(inputs["advisor_vehicle"])
+    return build_firm_attributes(inputs["crm_accounts"], inputs["crm_record_types"], as_of)
+
+
+def firm_attributes_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Firm attributes of every vehicle month, from the CRM state at each month end."""
+    inputs = campaign_inputs(spark, tables)
+    days = inputs["advisor_vehicle"].select("as_of_date").distinct()
+    return build_firm_attributes_as_of(inputs["crm_accounts"], inputs["crm_record_types"], days)
+
+
+def vehicle_campaign(spark: SparkSession, tables: str, as_of: dt.date | None = None) -> DataFrame:
+    """The opportunity-zone vehicle slice of the campaign for ``as_of`` (default: the newest month)."""
+    vehicle = read_table(spark, tables, "advisor_vehicle")
+    return vehicle_campaign_from(vehicle, as_of or newest_month(vehicle))
+
+
+def overall_campaign(spark: SparkSession, tables: str, as_of: dt.date | None = None) -> DataFrame:
+    """The overall slice of the campaign for ``as_of``, joined to the firm, contact and vehicle slices."""
+    inputs = campaign_inputs(spark, tables)
+    as_of = as_of or newest_month(inputs["advisor_vehicle"])
+    firms = build_firm_attributes(inputs["crm_accounts"], inputs["crm_record_types"], as_of).checkpoint(eager=True)
+    identity = contact_identity_from(inputs["crm_contacts"], inputs["crm_accounts"])
+    vehicle = vehicle_campaign_from(inputs["advisor_vehicle"], as_of).checkpoint(eager=True)
+    return overall_campaign_from(inputs["advisor_overall"], firms, identity, vehicle, as_of)
+
+
 # ---------------------------------------------------------------- monthly backfills and checks
 
 
@@ -372,7 +402,7 @@ def overall_quintile_rows(inputs: dict[str, DataFrame]) -> DataFrame:
     """Every month of the overall metrics scored with firm eligibility from the CRM state at month end."""
     overall = not_house(inputs["advisor_overall"])
     vehicle_days = inputs["advisor_vehicle"].select("as_of_date").distinct()
-    firms = firm_attributes_as_of(inputs["crm_accounts"], inputs["crm_record_types"], vehicle_days).select(
+    firms = build_firm_attributes_as_of(inputs["crm_accounts"], inputs["crm_record_types"], vehicle_days).select(
         F.col("as_of_date").alias("__f_as_of"), numeric_key("firm_crd").alias("__f_key"), "funds_available"
     )
     joined = overall.join(
@@ -408,7 +438,7 @@ def advisor_match_coverage(spark: SparkSession, tables: str) -> DataFrame:
     vehicle_days = inputs["advisor_vehicle"].select("as_of_date").distinct()
     overall = not_house(inputs["advisor_overall"]).join(F.broadcast(vehicle_days), "as_of_date", "left_semi")
     firm_keys = (
-        firm_attributes_as_of(inputs["crm_accounts"], inputs["crm_record_types"], vehicle_days)
+        build_firm_attributes_as_of(inputs["crm_accounts"], inputs["crm_record_types"], vehicle_days)
         .select(F.col("as_of_date").alias("__fa"), numeric_key("firm_crd").alias("__fk"))
         .where("__fk IS NOT NULL")
         .distinct()
