@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Columns stamped with the time of the run; statements leave them out.
+WALL_CLOCK_COLUMNS = {"loaded_at", "load_dts"}
+
 
 def statement(name: str) -> str:
     return resources.files("feedloom.plans").joinpath(f"{name}.sql").read_text()
@@ -15,3 +18,8 @@ def statement(name: str) -> str:
 
 def names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files("feedloom.plans").iterdir() if p.name.endswith(".sql"))
+
+
+def with_wall_clock() -> set[str]:
+    """Statements of jobs whose output also carries a wall-clock column (compared without it)."""
+    return {"firm_attributes", "vehicle_campaign"}

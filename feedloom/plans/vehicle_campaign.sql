@@ -1,0 +1,39 @@
+-- The newest month's opportunity-zone vehicle rows with the inverted quintile (ties broken by ids).
+WITH rows AS (
+  SELECT * FROM advisor_vehicle
+  WHERE as_of_date = (SELECT max(as_of_date) FROM advisor_vehicle)
+    AND asset_class = 'Real Estate' AND vehicle_wrapper = 'DST 1031 - Opportunity Zone Fund'
+)
+SELECT as_of_date, contact_id,
+  CASE WHEN regexp_full_match(trim(crd_number), '[+-]?[0-9]+') THEN TRY_CAST(trim(crd_number) AS INTEGER) END AS crd_number,
+  asset_class, vehicle_wrapper,
+  sales_rank_90day,
+  sales_score_90day,
+  sales_rank_180day,
+  sales_score_180day,
+  sales_rank_12mo,
+  sales_score_12mo,
+  sales_12mo,
+  sales_frequency,
+  coalesce(CASE WHEN regexp_full_match(last_purchase, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(last_purchase AS DATE) END, CASE WHEN regexp_full_match(last_purchase, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(last_purchase, '%m/%d/%Y') AS DATE) END) AS last_purchase,
+  max_purchase,
+  new_manager,
+  rank_aum,
+  aum_score,
+  aum,
+  reds_rank_90day,
+  reds_score_90day,
+  reds_rank_180day,
+  reds_score_180day,
+  reds_rank_12mo,
+  reds_score_12mo,
+  reds_12mo,
+  reds_frequency,
+  coalesce(CASE WHEN regexp_full_match(last_red, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN TRY_CAST(last_red AS DATE) END, CASE WHEN regexp_full_match(last_red, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(last_red, '%m/%d/%Y') AS DATE) END) AS last_red,
+  max_red,
+  sales_growth_yr,
+  sales_momentum_score,
+  6 - NTILE(5) OVER (
+    ORDER BY sales_rank_12mo IS NULL, sales_rank_12mo NULLS LAST, rank_aum NULLS LAST, contact_id NULLS LAST, crd_number NULLS LAST
+  ) AS "1031/oz_quintile"
+FROM rows
