@@ -23,6 +23,8 @@ from feedloom.session import shared_root, shuffle_partitions
 
 # Above this many (slice, group) rows the count table is shuffle-joined, not broadcast.
 BROADCAST_LIMIT = 200_000
+# Groups up to this many rows are tiled by a plain window (one task per group).
+SINGLE_TASK_LIMIT = 2_000_000
 
 
 def tile_of(position: Column, total: Column, n: int) -> Column:
@@ -44,9 +46,20 @@ def exact_ntile(
     partition_by: Sequence[str] = (),
     name: str = "tile",
     slices: int | None = None,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
-    """Add ``name``: the ``NTILE(n)`` of each row within ``partition_by`` under ``order``."""
+    """Add ``name``: the ``NTILE(n)`` of each row within ``partition_by`` under ``order``.
+
+    Group sizes are counted first (a partial aggregate).  When the largest
+    group has at most ``single_task_limit`` rows the built-in window is used,
+    since no task can then hold more than that; otherwise the range-slice
+    method below keeps every task to one slice.
+    """
     spark = df.sparkSession
+    largest = df.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_limit:
+        w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
+        return df.withColumn(name, F.ntile(n).over(w))
     shared_root(spark)
     slices = slices or max(shuffle_partitions(spark), 1)
     group = [F.col(c).asc_nulls_first() for c in partition_by]
