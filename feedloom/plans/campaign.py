@@ -295,7 +295,10 @@ def overall_campaign_from(
         "vehicle_wrapper",
         F.when(F.col("__v_crd").isNotNull() & F.col("__v_rank").isNull(), F.lit(0.0)).otherwise(F.col("__v_rank")).alias(VEHICLE_RANK),
     )
-    flagged = enriched.withColumn("alt_user", F.when(F.col("rank_aum").isNotNull(), F.lit("Y")).otherwise(F.lit("")))
+    # Staged once: both tilings count and read these rows.
+    flagged = enriched.withColumn("alt_user", F.when(F.col("rank_aum").isNotNull(), F.lit("Y")).otherwise(F.lit(""))).checkpoint(
+        eager=True
+    )
     scored = add_overall_quintile(flagged, [])
     has_rank = F.col(VEHICLE_RANK).isNotNull()
     tiled = exact_ntile(
@@ -407,7 +410,7 @@ def overall_quintile_rows(inputs: dict[str, DataFrame]) -> DataFrame:
     )
     joined = overall.join(
         firms, (F.col("as_of_date") == F.col("__f_as_of")) & (numeric_key(F.col("firm_crd")) == F.col("__f_key")), "left"
-    )
+    ).checkpoint(eager=True)
     scored = add_overall_quintile(joined, ["as_of_date"])
     return scored.select(
         "as_of_date", "contact_id", "crd_number", "firm_crd", "funds_available", "rank_aum", "overall_alt_quintile"
