@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import is_delete_action
-from feedloom.operators.rows import greatest_per_group, null_safe_equal
+from feedloom.operators.rows import broadcast_if_small, greatest_per_group, null_safe_equal
 
 START = "__START_AT"
 END = "__END_AT"
@@ -148,10 +148,6 @@ def prepare_snapshots(
     return greatest_per_group(rows, [*keys, version], rank, list(payload)).withColumnRenamed(version, "__date")
 
 
-def _small(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def versions_from_snapshots(
     prepared: DataFrame,
     index: DataFrame,
@@ -165,7 +161,7 @@ def versions_from_snapshots(
     open rows of an earlier replay (keys, payload, ``__START_AT``) and stands
     for the snapshot at index 0, so a resumed replay continues their versions.
     """
-    idx = _small(index, DATE_INDEX_BROADCAST_LIMIT)
+    idx = broadcast_if_small(index, DATE_INDEX_BROADCAST_LIMIT)
     rows = prepared.join(idx.select("__date", "__i"), "__date").select(
         *[_q(k) for k in keys], *[_q(p) for p in payload], "__i", F.col("__date").alias("__start")
     )

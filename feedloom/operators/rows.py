@@ -49,6 +49,15 @@ def greatest_per_group(
     return best.select(*[F.col(f"`{k}`") for k in keys], *[F.col(f"`{c}`") for c in carry if c not in keys])
 
 
+# Control tables (dates, months, routes) are broadcast only up to this many rows.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; above ``limit`` it is shuffle-joined."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def distinct_union(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by column name, rows equal in every column (nulls equal) kept once."""
     out = frames[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_date_lenient
 from feedloom.functions.text import numeric_key
-from feedloom.operators.rows import latest_by
+from feedloom.operators.rows import broadcast_if_small, latest_by
 from feedloom.operators.tiles import exact_ntile
 from feedloom.plans.campaign_tables import CAMPAIGN_OVERALL, CAMPAIGN_VEHICLE, FIRM_ATTRIBUTES
 from feedloom.session import job_dir, read_table
@@ -135,7 +135,7 @@ def build_firm_attributes_as_of(accounts: DataFrame, record_types: DataFrame, da
     The dates table is one row per month and is broadcast; each account
     version is paired only with the dates it was valid at.
     """
-    d = F.broadcast(days.select(F.col("as_of_date").alias("__as_of")).distinct())
+    d = broadcast_if_small(days.select(F.col("as_of_date").alias("__as_of")).distinct())
     edge = F.timestamp_seconds(F.unix_date(F.date_add(F.col("__as_of"), 1)).cast("long") * 86400)
 
     def at(history: DataFrame) -> DataFrame:
@@ -429,7 +429,7 @@ def quintile_migration(spark: SparkSession, tables: str) -> DataFrame:
     )
     months = rows.select("as_of_date").distinct()
     nxt = months.select("as_of_date", F.lead("as_of_date").over(Window.orderBy("as_of_date")).alias("__next"))
-    start = best.join(F.broadcast(nxt), "as_of_date").select("contact_id", F.col("__next").alias("as_of_date"), F.col("q").alias("from_quintile"))
+    start = best.join(broadcast_if_small(nxt), "as_of_date").select("contact_id", F.col("__next").alias("as_of_date"), F.col("q").alias("from_quintile"))
     end = best.select("contact_id", "as_of_date", F.col("q").alias("to_quintile"))
     moved = start.join(end, ["contact_id", "as_of_date"])
     return moved.groupBy("as_of_date", "from_quintile", "to_quintile").agg(F.count(F.lit(1)).alias("advisors"))
@@ -439,7 +439,7 @@ def advisor_match_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per month: overall rows, and how many find a firm, a CRM contact and a vehicle row."""
     inputs = campaign_inputs(spark, tables)
     vehicle_days = inputs["advisor_vehicle"].select("as_of_date").distinct()
-    overall = not_house(inputs["advisor_overall"]).join(F.broadcast(vehicle_days), "as_of_date", "left_semi")
+    overall = not_house(inputs["advisor_overall"]).join(broadcast_if_small(vehicle_days), "as_of_date", "left_semi")
     firm_keys = (
         build_firm_attributes_as_of(inputs["crm_accounts"], inputs["crm_record_types"], vehicle_days)
         .select(F.col("as_of_date").alias("__fa"), numeric_key("firm_crd").alias("__fk"))

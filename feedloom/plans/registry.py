@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 
 from feedloom.functions.dates import utc_day, valid_yyyymmdd_int
 from feedloom.functions.text import split_key_list
-from feedloom.operators.rows import greatest_per_group
+from feedloom.operators.rows import broadcast_if_small, greatest_per_group
 from feedloom.session import job_dir, read_table
 from feedloom.sources.stores import has_data, read_parquet, replace_table
 
@@ -230,7 +230,7 @@ def advance_cursors(reg: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Set each route's cursor to the next cursor of its latest successful run, by target table."""
     ok = outcomes.where((F.col("status") == "SUCCESS") & F.col("next_watermark_value").isNotNull())
     latest = greatest_per_group(ok, ["target_table"], [F.col("created_timestamp"), F.col("run_id")], ["next_watermark_value"])
-    joined = reg.join(F.broadcast(latest.withColumnRenamed("target_table", "__t")), F.col("target_table") == F.col("__t"), "left")
+    joined = reg.join(broadcast_if_small(latest.withColumnRenamed("target_table", "__t")), F.col("target_table") == F.col("__t"), "left")
     return joined.select(
         *[
             F.coalesce(F.col("next_watermark_value"), F.col(c)).alias(c) if c == "last_watermark_value" else F.col(c)
