@@ -128,3 +128,28 @@ def test_resume_equals_one_shot(spark, scratch):
     funds.apply_snapshots(late, store, full_refresh=True, keys=["fund_id"], payload=["v"])
     refreshed = as_set(spark.read.parquet(f"{store}/history"), funds_cols)
     assert refreshed == as_set(history_from_snapshots(late, ["fund_id"], "snapshot_date", ["v"]), funds_cols)
+
+
+def test_resume_follows_arrival_schedule(spark, sf001):
+    """Runs at every arrival (simulated here in plain Python) apply only dates newer than the last one."""
+    snaps = funds.fund_snapshots(spark, sf001)
+    arrivals = sorted(
+        (r["arrived_at"], r["snapshot_date"])
+        for r in snaps.where("snapshot_date IS NOT NULL").groupBy("snapshot_date").agg(F.min("load_dts").alias("arrived_at")).collect()
+    )
+    applied, last, i = set(), None, 0
+    while i < len(arrivals):
+        at = arrivals[i][0]
+        arrived_now = []
+        while i < len(arrivals) and arrivals[i][0] == at:
+            arrived_now.append(arrivals[i][1])
+            i += 1
+        for day in sorted(arrived_now):
+            if last is None or day > last:
+                applied.add(day)
+                last = day
+    got = funds.fund_history_resume(spark, sf001)
+    want = funds.build_fund_history(snaps.where(F.col("snapshot_date").isin(sorted(applied))))
+    cols = want.columns
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect()))
+    assert len(applied) < len(arrivals)  # the late older extract is skipped
