@@ -67,26 +67,32 @@ def account_full_history(spark: SparkSession, tables: str, archive_path: str | N
 
 
 def interval_violations(history: DataFrame, table_name: str) -> DataFrame:
-    """Per Id: several open versions, overlapping versions, or an empty interval."""
+    """Per Id: several open versions, overlapping versions, or an empty interval.
+
+    Among non-empty intervals sorted by start, two intersect exactly when some
+    neighbouring pair does (if intervals i < j intersect, so do i and i + 1),
+    so overlaps need only the previous row's end: a ``lag``, no running state.
+    The per-Id counts are partial aggregates.
+    """
     rows = history.distinct()
-    per_id = Window.partitionBy("Id")
-    by_start = per_id.orderBy(F.col(START), F.col(END).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     empty = F.col(END).isNotNull() & (F.col(END) <= F.col(START))
-    far = F.lit("9999-12-31 00:00:00").cast("timestamp")
-    reach = F.when(~empty, F.coalesce(F.col(END), far))
-    marked = rows.select(
-        "Id",
-        F.count(F.lit(1)).over(per_id).alias("versions"),
-        F.count(F.when(F.col(END).isNull(), 1)).over(per_id).alias("__open"),
-        (~empty & (F.max(reach).over(by_start) > F.col(START))).alias("__overlap"),
-        empty.alias("__empty"),
+    spans = rows.where(~empty)
+    w = Window.partitionBy("Id").orderBy(F.col(START), F.col(END).asc_nulls_last())
+    prev_end = F.lag(F.col(END)).over(w)
+    prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
+    overlaps = (
+        spans.select("Id", (prev_exists & (prev_end.isNull() | (prev_end > F.col(START)))).alias("__hit"))
+        .where("__hit")
+        .select("Id")
+        .distinct()
+        .withColumn("__overlap", F.lit(1))
     )
-    per = marked.groupBy("Id").agg(
-        F.max("versions").alias("versions"),
-        F.max("__open").alias("__open"),
-        F.max(F.col("__overlap").cast("int")).alias("__overlap"),
-        F.max(F.col("__empty").cast("int")).alias("__empty"),
+    per = rows.groupBy("Id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col(END).isNull()).alias("__open"),
+        F.max(empty.cast("int")).alias("__empty"),
     )
+    per = per.join(overlaps, "Id", "left")
     problems = F.array(
         F.when(F.col("__open") > 1, F.lit("multiple_open")),
         F.when(F.col("__overlap") == 1, F.lit("overlap")),
