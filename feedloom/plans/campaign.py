@@ -536,3 +536,9 @@ def aum_quantile_boundaries(spark: SparkSession, tables: str, accuracy: int = 10
     overall = read_table(spark, tables, "advisor_overall").where(F.col("aum").isNotNull())
     cuts = overall.groupBy("as_of_date").agg(F.percentile_approx("aum", [0.2, 0.4, 0.6, 0.8], accuracy).alias("__p"))
     return cuts.select("as_of_date", *[F.col("__p")[i].alias(f"p{20 * (i + 1)}") for i in range(4)])
+
+
+def quintile_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Advisors per month and overall quintile: exact tiles differ in size by at most one row."""
+    rows = overall_quintile_rows(campaign_inputs(spark, tables)).where(F.col("overall_alt_quintile").isNotNull())
+    return rows.groupBy("as_of_date", "overall_alt_quintile").agg(F.count(F.lit(1)).alias("advisors"))
