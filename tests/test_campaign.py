@@ -66,3 +66,20 @@ def test_vehicle_quintile_sorts_unranked_last(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     got = {r["contact_id"]: r[campaign.VEHICLE_QUINTILE] for r in campaign.vehicle_campaign_from(df, dt.date(2025, 1, 31)).collect()}
     assert got == {1: 5, 2: 4, 3: 3, 4: 2, 5: 1}
+
+
+def test_distinct_investor_estimates_within_five_percent(spark, sf001):
+    from feedloom.plans import deals
+
+    got = {r["month"]: r["approx_investors"] for r in deals.distinct_investors_approx(spark, sf001).collect()}
+    exact = {
+        r[0]: r[1]
+        for r in spark.read.parquet(f"{sf001}/deal_changes.parquet")
+        .where("snapshot_date IS NOT NULL AND buyer_investor_id IS NOT NULL")
+        .groupBy(F.trunc("snapshot_date", "month"))
+        .agg(F.count_distinct("buyer_investor_id"))
+        .collect()
+    }
+    assert set(got) == set(exact)
+    for month, n in exact.items():
+        assert abs(got[month] - n) <= 0.05 * n
