@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.history import END, START, versions_from_changes
+from feedloom.operators.intervals import overlapping_keys
 from feedloom.operators.rows import distinct_union, greatest_per_group, latest_by
 from feedloom.plans.campaign import current_rows, firm_order
 from feedloom.session import job_dir, read_table
@@ -69,24 +70,13 @@ def account_full_history(spark: SparkSession, tables: str, archive_path: str | N
 def interval_violations(history: DataFrame, table_name: str) -> DataFrame:
     """Per Id: several open versions, overlapping versions, or an empty interval.
 
-    Among non-empty intervals sorted by start, two intersect exactly when some
-    neighbouring pair does (if intervals i < j intersect, so do i and i + 1),
-    so overlaps need only the previous row's end: a ``lag``, no running state.
-    The per-Id counts are partial aggregates.
+    Counts per Id are partial aggregates; overlaps come from
+    ``operators.intervals.overlapping_keys``, which splits a large Id over
+    many tasks.
     """
     rows = history.distinct()
     empty = F.col(END).isNotNull() & (F.col(END) <= F.col(START))
-    spans = rows.where(~empty)
-    w = Window.partitionBy("Id").orderBy(F.col(START), F.col(END).asc_nulls_last())
-    prev_end = F.lag(F.col(END)).over(w)
-    prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
-    overlaps = (
-        spans.select("Id", (prev_exists & (prev_end.isNull() | (prev_end > F.col(START)))).alias("__hit"))
-        .where("__hit")
-        .select("Id")
-        .distinct()
-        .withColumn("__overlap", F.lit(1))
-    )
+    overlaps = overlapping_keys(rows, "Id", START, END).withColumn("__overlap", F.lit(1))
     per = rows.groupBy("Id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col(END).isNull()).alias("__open"),
