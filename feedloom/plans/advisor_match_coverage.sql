@@ -1,7 +1,7 @@
 -- Per month: overall advisor rows and how many find a firm, a CRM contact and a vehicle row.
 WITH vehicle_days AS (SELECT DISTINCT as_of_date FROM advisor_vehicle),
 edges AS (
-  SELECT as_of_date AS month, CAST(as_of_date + INTERVAL 1 DAY AS TIMESTAMPTZ) AS edge FROM vehicle_days
+  SELECT as_of_date AS month, timezone('UTC', CAST(as_of_date + INTERVAL 1 DAY AS TIMESTAMP)) AS edge FROM vehicle_days
 ),
 accounts_at AS (
   SELECT a.*, e.month FROM crm_accounts a

@@ -62,7 +62,7 @@ outcomes AS (
          ELSE d.st || ': ' || substr(d.error_text, 1, 500) END AS error_message,
     q.date_param AS watermark_used,
     CASE WHEN NOT r.unsent AND d.st = 'SUCCESS' AND q.is_incremental
-         THEN CAST(strftime(r.started, '%Y%m%d') AS INTEGER) END AS next_watermark_value,
+         THEN CAST(strftime(timezone('UTC', r.started), '%Y%m%d') AS INTEGER) END AS next_watermark_value,
     r.started AS created_timestamp
   FROM runs r LEFT JOIN requests q USING (run_id) LEFT JOIN decider d USING (run_id)
 )

@@ -3,7 +3,7 @@ WITH groups AS (
   SELECT endpoint_url, status
   FROM audit_log
   WHERE (starts_with(status, 'FAILED') OR starts_with(status, 'SKIPPED'))
-    AND CAST(created_timestamp AS DATE) = DATE '2025-06-30'
+    AND CAST(timezone('UTC', created_timestamp) AS DATE) = DATE '2025-06-30'
   GROUP BY ALL
 )
 SELECT DATE '2025-06-30' AS day, count(*) AS total_failed_count,

@@ -1,6 +1,6 @@
 -- Runs of two or more consecutive UTC days on which an endpoint only failed or was skipped.
 WITH days AS (
-  SELECT endpoint_url, CAST(created_timestamp AS DATE) AS day,
+  SELECT endpoint_url, CAST(timezone('UTC', created_timestamp) AS DATE) AS day,
     bool_or(starts_with(status, 'FAILED') OR starts_with(status, 'SKIPPED')) AS failed,
     bool_or(status = 'SUCCESS') AS ok
   FROM audit_log WHERE endpoint_url IS NOT NULL

@@ -1,8 +1,8 @@
 -- Last successful UTC day per active route on or before 2025-12-31 and its age in days.
 WITH last_ok AS (
-  SELECT target_table, max(CAST(created_timestamp AS DATE)) AS last_success_day
+  SELECT target_table, max(CAST(timezone('UTC', created_timestamp) AS DATE)) AS last_success_day
   FROM audit_log
-  WHERE status = 'SUCCESS' AND CAST(created_timestamp AS DATE) <= DATE '2025-12-31'
+  WHERE status = 'SUCCESS' AND CAST(timezone('UTC', created_timestamp) AS DATE) <= DATE '2025-12-31'
   GROUP BY target_table
 )
 SELECT r.target_table, r.api_domain, r.last_watermark_value, l.last_success_day,

@@ -28,7 +28,8 @@ TABLES = [
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # The statements convert to UTC themselves; another session zone must not change results.
+    con.execute(f"SET TimeZone = '{os.environ.get('ORACLE_TZ', 'UTC')}'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
