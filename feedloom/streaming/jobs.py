@@ -103,12 +103,15 @@ def maintain_failure_counts(audit: DataFrame, store: str) -> None:
     Failing rows are deduplicated across all batches (no event-time cutoff,
     so late rows for an old day still count) and aggregated per day,
     endpoint and status; each micro-batch merges the updated groups into the
-    day partitions they belong to.
+    day partitions they belong to.  Timestamps enter the digest as UTC text.
     """
+    # Rows are deduplicated on a SHA-256 digest of all eight columns, so the state store keeps
+    # 64 characters per distinct failing row rather than the row (error texts can be long).
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in AUDIT_COLUMNS]), {"timeZone": "UTC"}), 256)
     failing = (
         audit.where(is_failure_status("status"))
-        .select(*AUDIT_COLUMNS)
-        .dropDuplicates(AUDIT_COLUMNS)
+        .select(*AUDIT_COLUMNS, digest.alias("__row"))
+        .dropDuplicates(["__row"])
         .withColumn("day", utc_day("created_timestamp"))
     )
     groups = failing.groupBy(*_GROUP_KEYS).agg(
