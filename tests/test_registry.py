@@ -34,3 +34,14 @@ def test_conflicting_seed_fails_without_writing(spark, sf001, scratch):
     with pytest.raises(ValueError):
         registry.merge_into_store(store, clash)
     assert as_rows(spark.read.parquet(store)) == before
+
+
+def test_routing_domains(spark, sf001):
+    reg = registry.registry(spark, sf001)
+    assert registry.route(reg, []).count() == 0
+    everything = registry.route(reg, None)
+    deals_only = registry.route(reg, ["deals"])
+    assert {r[0] for r in deals_only.select("api_domain").distinct().collect()} <= {"deals"}
+    assert deals_only.count() == everything.where("api_domain = 'deals'").count() > 0
+    keys = {r["target_table"]: r["key_columns"] for r in everything.where("mode = 'changes'").collect()}
+    assert all(k and all(part == part.strip() and part for part in k) for k in keys.values())
