@@ -27,9 +27,13 @@ def schema(columns: dict[str, str]) -> pa.Schema:
 
 
 def pack(columns: dict[str, str], parts: int, by: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """Sort rows by the keys ``by`` and cut them into one row of blocks for each range that has any."""
-    order = np.argsort(by)
-    at = ranges(by[order], parts)
+    """Deal rows out by the ranges of ``by``: one row of blocks for each range that has any.
+
+    Inside a range rows keep their order, so columns that repeat compress well.
+    """
+    at = ranges(by, parts)
+    order = np.argsort(at.astype(np.uint16) if parts <= 1 << 16 else at, kind="stable")
+    at = at[order]
     cuts = np.flatnonzero(np.diff(at, prepend=np.uint64(parts), append=np.uint64(parts)))
     sorted_values = {name: values[name][order].astype(kind, copy=False) for name, kind in columns.items()}
     cells = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in sorted_values.values()]
