@@ -27,16 +27,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedloom.llm.arrays import ddl, gathered, pack, sorted_runs, unpack
-from feedloom.llm.texts import BASE, blocks, mixed, windows, word_hashes
 from feedloom.llm.components import components
+from feedloom.llm.staging import stored
+from feedloom.llm.texts import BASE, blocks, mixed, windows, word_hashes
 from feedloom.operators.rows import broadcast_if_small
-from feedloom.session import job_dir, read_table, shuffle_partitions
+from feedloom.session import read_table, shuffle_partitions
 
 SHINGLE = 5
 
@@ -172,7 +173,24 @@ def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return again.groupBy("part").applyInArrow(listed, "segment long, node long").distinct()
 
 
-SETS = pa.struct([("node", pa.int64()), ("n_shingles", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+SETS = pa.struct([("node", pa.int64()), ("n_shingles", pa.int64()), ("shingles", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+
+#: Shingles are dealt into 512 buckets; a set's sketch has a bit for each bucket with an odd
+#: number of them.  Sets that differ in d shingles have sketches that differ in d bits at most.
+SKETCH = [f"s{k}" for k in range(8)]
+
+
+def sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.bincount(texts * 512 + (hashes >> np.uint64(55)).astype(np.int64), minlength=512 * (len(bounds) - 1))
+    bits = np.packbits((counts & 1).astype(bool)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(bounds)) * 8, pa.int32()), bits)
+
+
+def may_be_similar(other: str) -> Column:
+    """Whether two rows' sizes and sketches leave room for a similarity of 0.8."""
+    differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"{other}.{s}"))) for s in SKETCH), F.lit(0))
+    return 9 * differ <= F.col("n_shingles") + F.col(f"{other}.n_shingles")
 
 #: Rounds in which a segment's sets are compared with one of them, before the rest are paired.
 ROUNDS = 2
@@ -191,19 +209,13 @@ def measured(with_shingles: bool):
                 columns = [pa.array(node_ids(hashes, bounds).view(np.int64), mask=np.diff(bounds) == 0), pa.array(np.diff(bounds))]
                 if with_shingles:
                     columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hashes.view(np.int64)))
+                    columns.append(sketches(hashes, bounds))
                 found.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
             yield pa.concat_arrays(found) if found else pa.array([], kind)
 
     return sets.asNondeterministic()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared folder and read again."""
-    folder = job_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (columns a, b) whose sets have a Jaccard similarity of 0.8 or more."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -215,20 +227,26 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def linked(listed: DataFrame, sets: DataFrame) -> DataFrame:
     """Components ``(node, root)`` of the sets that are linked with others."""
     links = tested = None
+    sketch = [F.col("sketch")[k].alias(s) for k, s in enumerate(SKETCH)]
+    listed = stored(listed.join(sets.select("node", "n_shingles", *sketch), "node"), "jaccard_listed")
+    other = ["node", "root", "n_shingles", *SKETCH]
     for turn in range(ROUNDS + 1):
         now = listed.withColumn("root", F.col("node"))
         if links is not None:
             now = listed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
         if turn < ROUNDS:
-            hubs = now.groupBy("segment").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")).alias("hub"))
-            pairs = now.join(hubs, "segment").where("root <> hub.root").select("node", F.col("hub.node").alias("other"))
+            order = F.xxhash64("node", F.lit(turn)).alias("order")
+            others = now.groupBy("segment").agg(F.min(F.struct(order, *other)).alias("other"))
         else:
             sizes = now.groupBy("segment", "root").agg(F.count(F.lit(1)).alias("n"))
             main = sizes.groupBy("segment").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
-            mixed_ones = now.join(main.where("roots > 1"), "segment")
-            rest = mixed_ones.where("root <> main").select("segment", F.col("node").alias("other"), F.col("root").alias("other_root"))
-            pairs = mixed_ones.join(rest, "segment").where("root <> other_root").select("node", "other")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            now = now.join(main.where("roots > 1"), "segment")
+            others = now.where("root <> main").select("segment", F.struct(*other).alias("other"))
+        pairs = (
+            now.join(others.withColumnRenamed("segment", "_segment"), (F.col("segment") == F.col("_segment")) & (F.col("root") != F.col("other.root")) & may_be_similar("other"))
+            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+            .distinct()
+        )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "jaccard_pairs")
@@ -249,7 +267,7 @@ def similarity_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
         texts.join(broadcast_if_small(asked), F.expr("id <=> __id"))
         .select("__node", measured(True)("text").alias("s"))
         .where("s.node = __node")
-        .select("s.node", "s.shingles")
+        .select("s.*")
         .dropDuplicates(["node"])
     )
     groups = linked(listed, stored(sets, "jaccard_sets"))

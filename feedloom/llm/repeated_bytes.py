@@ -33,7 +33,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedloom.llm.arrays import ddl, gathered, pack, sorted_runs, unpack
-from feedloom.llm.jaccard_join import stored
+from feedloom.llm.staging import stored
 from feedloom.llm.suffix_array import common_prefixes, inverse_powers, piece_hashes, prefix_hashes, suffix_array
 from feedloom.llm.texts import STEP, blocks, mixed
 from feedloom.session import read_table, shuffle_partitions
