@@ -18,6 +18,7 @@ texts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.staging import stored
 from feedloom.operators.rows import broadcast_if_small
 from feedloom.session import read_table
 
@@ -43,23 +44,27 @@ def shingles(words: Column, step: int = 1) -> Column:
     ).otherwise(F.array().cast("array<long>"))
 
 
-def weighted_set(hashes: Column) -> Column:
-    """A set that holds each repeat of a shingle as an element of its own."""
-    ordered = F.array_sort(hashes)
+def weighted_set(ordered: Column) -> Column:
+    """A set that holds each repeat of a shingle, given in order, as an element of its own."""
     return F.transform(ordered, lambda x, i: F.xxhash64(x, i + 1 - F.array_position(ordered, x)))
 
 
-def simhash(words: Column) -> Column:
-    """64-bit fingerprint: each bit is what most of the words' hashes have there."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+def fingerprinted(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` with the 64-bit ``fingerprint`` and the shingle ``elements`` of each run of ``words``.
 
-    def balance(b: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("getbit", h, b).cast("int") * 2 - 1)
-
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(63)),
-        F.lit(0).cast("long"),
-        lambda out, b: F.when(balance(b) > 0, out.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b))).otherwise(out),
+    A bit of the fingerprint is what most of the words' hashes have there.
+    """
+    hashes = runs.select(*keys, F.explode("words").alias("word")).select(*keys, F.xxhash64("word").alias("h"))
+    bits = hashes.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.getbit("h", F.lit(b)).cast("int")).alias(f"b{b}") for b in range(64)]
+    )
+    fingerprint = F.lit(0).cast("long")
+    for b in range(64):
+        one = F.shiftleft(F.lit(1).cast("long"), b)
+        fingerprint = fingerprint.bitwiseOR(F.when(2 * F.col(f"b{b}") > F.col("n"), one).otherwise(F.lit(0).cast("long")))
+    elements = runs.select(*keys, F.array_sort(shingles(F.col("words"))).alias("ordered"))
+    return bits.select(*keys, fingerprint.alias("fingerprint")).join(
+        elements.select(*keys, weighted_set(F.col("ordered")).alias("elements")), keys
     )
 
 
@@ -97,37 +102,51 @@ def find_items(
     step = max(1, min(4, (shortest - SHINGLE + 1) // 2)) if similarity >= SIMILARITY else 1
     words = words_of(F.col("text"))
     windows = (
-        texts.select("id", "version", F.size(words).alias("n"), F.posexplode(shingles(words, step)).alias("i", "hash"))
+        texts.select("id", "version", words.alias("words"))
+        .select("id", "version", F.size("words").alias("n"), F.posexplode(shingles(F.col("words"), step)).alias("i", "hash"))
         .select("id", "version", "n", (F.col("i") * step).alias("i"), "hash")
         .join(broadcast_if_small(places), "hash")
         .select("id", "version", "n_words", F.greatest(F.lit(0), F.least(F.expr("i - k"), F.expr("n - n_words"))).alias("first_word"))
         .groupBy("id", "version")
         .agg(F.collect_set(F.struct("first_word", "n_words")).alias("windows"))
     )
-    marked = (
+    content = [F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2")]
+    placed = stored(
         windows.join(texts.withColumnsRenamed({"id": "_id", "version": "_version"}), F.expr("id <=> _id and version = _version"))
+        .dropDuplicates(["id", "version"])
         .select("id", "version", "windows", words.alias("words"))
         .select("id", "version", "words", F.explode("windows").alias("w"))
         .select("id", "version", "w.*", F.slice("words", F.col("w.first_word") + 1, F.col("w.n_words")).alias("words"))
-        .dropDuplicates(["id", "version", "first_word", "n_words"])
-        .withColumn("fingerprint", simhash(F.col("words")))
-        .withColumn("elements", weighted_set(shingles(F.col("words"))))
-        .drop("words")
+        .select("*", *content),
+        "windows",
+    )
+    # a passage that very many documents share is measured once; fingerprints are costly, so they are stored
+    distinct = placed.groupBy("h1", "h2", "n_words").agg(F.first("words").alias("words"))
+    marked = stored(fingerprinted(distinct, ["h1", "h2", "n_words"]), "window_fingerprints")
+    numbered = known.select("item_id", "n_words", F.xxhash64("words").alias("item"), "words").distinct()
+    marked_items = stored(
+        fingerprinted(numbered.dropDuplicates(["item"]), ["item"]).join(numbered.drop("words"), "item"), "item_fingerprints"
     )
-    listed = known.withColumn("item_fingerprint", simhash(F.col("words"))).select(
+    listed = marked_items.select(
         "item_id",
         "n_words",
-        "item_fingerprint",
-        weighted_set(F.col("hashes")).alias("item_elements"),
-        F.explode(F.flatten(F.transform(block_values(F.col("item_fingerprint")), neighbours))).alias("block"),
+        F.col("fingerprint").alias("item_fingerprint"),
+        F.col("elements").alias("item_elements"),
+        F.explode(F.flatten(F.transform(block_values(F.col("fingerprint")), neighbours))).alias("block"),
     )
     shared = F.size(F.array_intersect("elements", "item_elements"))
-    return (
+    matches = (
         marked.withColumn("block", F.explode(block_values(F.col("fingerprint"))))
         .join(broadcast_if_small(listed), ["n_words", "block"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
         .withColumn("similarity", shared / (F.size("elements") + F.size("item_elements") - shared))
         .where(F.col("similarity") >= similarity)
+        .select("h1", "h2", "n_words", "item_id", "similarity")
+        .distinct()
+    )
+    return (
+        placed.drop("words")
+        .join(matches, ["h1", "h2", "n_words"])
         .groupBy("id", "version", "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("earliest"), "n_words")).alias("best"))
         .select(
