@@ -7,6 +7,7 @@ campaign joins would otherwise silently lose or duplicate.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,8 +21,6 @@ from feedloom.session import job_dir, read_table
 from feedloom.sources.stores import has_data, read_parquet
 
 CONTACT_ALLOW_LIST = ["AccountId", "Rep_CRD__c", "Email"]
-# Parent walks stop after this many steps only if a chain is longer than every real hierarchy.
-MAX_PARENT_DEPTH = 64
 
 
 def replicate_history(
@@ -124,13 +123,13 @@ def contact_account_orphans(spark: SparkSession, tables: str) -> DataFrame:
     return joined.select("Id", "AccountId", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def resolve_top_parents(nodes: DataFrame, max_depth: int = MAX_PARENT_DEPTH) -> DataFrame:
+def resolve_top_parents(nodes: DataFrame) -> DataFrame:
     """Follow parent links from every node to the top: (Id, ultimate_parent_id, depth).
 
     ``nodes`` has ``Id`` and ``ParentId``; a link counts only when the parent
     is itself a node.  Each step is one join of the still-moving walks with
     the node table, so the work per step shrinks as walks finish; the path
-    carried by a walk detects cycles, which stop before a revisit.  Lineage is
+    carried by a walk detects cycles, which stop before a revisit, so every walk ends.  Lineage is
     cut with a checkpoint every few steps.
     """
     edges = nodes.select(F.col("Id").alias("__node"), F.col("ParentId").alias("__parent")).where("__parent IS NOT NULL")
@@ -138,7 +137,7 @@ def resolve_top_parents(nodes: DataFrame, max_depth: int = MAX_PARENT_DEPTH) ->
     links = edges.join(known, "__parent", "left_semi")
     walks = nodes.select("Id", F.col("Id").alias("__at"), F.array("Id").alias("__path"), F.lit(0).alias("depth"), F.lit(True).alias("__moving"))
     done = None
-    for step in range(max_depth):
+    for step in itertools.count():
         moving = walks.where("__moving")
         stepped = moving.join(links, moving["__at"] == links["__node"], "left")
         can_move = F.col("__parent").isNotNull() & ~F.array_contains(F.col("__path"), F.col("__parent"))
@@ -155,8 +154,6 @@ def resolve_top_parents(nodes: DataFrame, max_depth: int = MAX_PARENT_DEPTH) ->
         done = finished if done is None else done.unionByName(finished)
         if step % 4 == 3 and walks.where("__moving").limit(1).count() == 0:
             break
-    still = walks.where("__moving")
-    done = done.unionByName(still) if done is not None else still
     return done.select("Id", F.col("__at").alias("ultimate_parent_id"), F.col("depth").cast("int").alias("depth"))
 
 

@@ -28,8 +28,3 @@ def statement(name: str) -> str:
 def names() -> list[str]:
     files = [p.name[:-4] for p in resources.files("feedloom.plans").iterdir() if p.name.endswith(".sql")]
     return sorted([*files, *SAME_RESULT])
-
-
-def with_wall_clock() -> set[str]:
-    """Statements of jobs whose output also carries a wall-clock column (compared without it)."""
-    return {"firm_attributes", "vehicle_campaign"}

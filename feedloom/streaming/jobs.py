@@ -96,6 +96,9 @@ def deal_current_state_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 _GROUP_KEYS = ["day", "endpoint_url", "status"]
 
+# Timestamps as UTC text with their microseconds.
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def maintain_failure_counts(audit: DataFrame, store: str) -> None:
     """Per-day failure groups kept current by the streaming state store.
@@ -107,7 +110,7 @@ def maintain_failure_counts(audit: DataFrame, store: str) -> None:
     """
     # Rows are deduplicated on a SHA-256 digest of all eight columns, so the state store keeps
     # 64 characters per distinct failing row rather than the row (error texts can be long).
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in AUDIT_COLUMNS]), {"timeZone": "UTC"}), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in AUDIT_COLUMNS]), _EXACT_TIMES), 256)
     failing = (
         audit.where(is_failure_status("status"))
         .select(*AUDIT_COLUMNS, digest.alias("__row"))
