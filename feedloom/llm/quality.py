@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -118,33 +119,51 @@ def _shares(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(bins, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], ["bins", "shares"])
 
 
-def fit(rows: list, rounds: int = 100) -> np.ndarray:
+#: Sample rows whose n-grams the fit handles at once; bounds its temporary arrays.
+ROWS = 100
+
+
+def fit(rows: pa.Table, rounds: int = 100) -> np.ndarray:
     """Weights of the calibrated model (the last entry is the bias) from rows of good, bins, shares."""
     weights = np.zeros((4 << BITS) + 1)
-    good = np.array([r.good for r in rows], np.float64)
+    good = rows["good"].to_numpy().astype(np.float64)
     if len(set(good)) < 2:
         weights[-1] = 20 if not len(good) or good[0] else -20
         return weights
-    held = np.arange(len(rows)) % 5 == 0
+    held = np.arange(len(good)) % 5 == 0
     if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
         held[:] = False
-    size = np.array([len(r.bins) for r in rows])
-    row = np.repeat(np.arange(len(rows)), size)
-    bins = np.concatenate([np.asarray(r.bins, np.int32) for r in rows])
-    shares = np.concatenate([np.asarray(r.shares, np.float32) for r in rows])
-    scale = np.sqrt(np.bincount(bins, shares.astype(np.float64) ** 2, len(weights)) / len(rows)) + 1e-4
-    values = shares / scale[bins]
-    part = np.where(good == 1, 0.5 / good.sum(), 0.5 / (len(good) - good.sum())) * ~held
+    parts, scale = [], np.zeros(len(weights))
+    for first in range(0, len(good), ROWS):
+        part = rows.slice(first, ROWS).combine_chunks()
+        lists = part["bins"].combine_chunks()
+        bins, values = lists.flatten().to_numpy(), part["shares"].combine_chunks().flatten().to_numpy()
+        parts.append((slice(first, first + len(part)), lists.value_lengths().to_numpy(), bins, values))
+        scale += np.bincount(bins, values.astype(np.float64) ** 2, len(weights))
+    scale = np.sqrt(scale / len(good)) + 1e-4
+    weight = np.where(good == 1, 0.5 / good.sum(), 0.5 / (len(good) - good.sum())) * ~held
+
+    def pass_over(w: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray, float]:
+        """Margins of all rows, and the slopes of the class-balanced loss by weight and by bias."""
+        margin, slope, total = np.zeros(len(good)), np.zeros(len(w)), 0.0
+        scaled = w / scale
+        for own, sizes, bins, values in parts:
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            margin[own] = np.bincount(row, values * scaled[bins], len(sizes)) + bias
+            error = (1 / (1 + np.exp(-np.clip(margin[own], -30, 30))) - good[own]) * weight[own]
+            slope += np.bincount(bins, values * error[row], len(w))
+            total += error.sum()
+        return margin, slope / scale, total
+
     w, speed, size2, bias = np.zeros(len(weights)), np.zeros(len(weights)), np.zeros(len(weights)), 0.0
-    for k in range(1, rounds + 1):  # Adam on the class-balanced loss
-        margin = np.bincount(row, values * w[bins], len(rows)) + bias
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - good) * part
-        slope = np.bincount(bins, values * error[row], len(weights)) + 1e-5 * w
+    for k in range(1, rounds + 1):  # Adam
+        _, slope, total = pass_over(w, bias)
+        slope += 1e-5 * w
         speed, size2 = 0.9 * speed + 0.1 * slope, 0.99 * size2 + 0.01 * slope**2
         w -= 0.01 * (speed / (1 - 0.9**k)) / (np.sqrt(size2 / (1 - 0.99**k)) + 1e-8)
-        bias -= 0.1 * error.sum()
-    margin = np.bincount(row, values * w[bins], len(rows)) + bias
-    test = held if held.any() else np.ones(len(rows), bool)
+        bias -= 0.1 * total
+    margin, _, _ = pass_over(w, bias)
+    test = held if held.any() else np.ones(len(good), bool)
     a, b = platt(margin[test], good[test])
     weights[:] = a * w / scale
     weights[-1] = a * bias + b
@@ -185,9 +204,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
         .repartition(8)
         .select("doc_id", "good", shares("text").alias("x"))
         .select("doc_id", "good", "x.*")
-        .collect()
+        .toArrow()
     )
-    return fit(sorted(rows, key=lambda r: (hash(r.doc_id), r.good)))
+    return fit(rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("good", "ascending")])))
 
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
