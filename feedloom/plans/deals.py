@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import utc_day
+from feedloom.functions.dates import parse_date_lenient, utc_day
 from feedloom.functions.text import is_delete_action
 from feedloom.operators.history import (
     END,
@@ -96,6 +96,25 @@ def deal_current_state(spark: SparkSession, tables: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
+def activity_by_quarter(state: DataFrame) -> DataFrame:
+    """Per investor and quarter of announcement: transactions, those with a disclosed value, and its sum.
+
+    Dates are read as ``yyyy-MM-dd`` or ``M/d/yyyy``; all others share a null quarter.
+    """
+    dated = F.col("announced_date").rlike(r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\z")
+    day = F.when(dated, parse_date_lenient("announced_date"))
+    plain = F.regexp_replace(F.regexp_replace("txn_value_usd_mn", ",", ""), r"^\s+|\s+\z", "")
+    value = F.when(plain.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), plain.try_cast("double"))
+    return state.groupBy("buyer_investor_id", F.trunc(day, "quarter").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("deals"), F.count(value).alias("valued_deals"), F.sum(value).alias("total_usd_mn")
+    )
+
+
+def investor_deal_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each investor's current transactions per quarter of announcement."""
+    return activity_by_quarter(current_state(deal_changes(spark, tables)))
+
+
 def deal_history_as_of(spark: SparkSession, tables: str, day: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every key's version valid on ``day``."""
     return as_of(deal_history_frame(spark, tables), F.lit(day))

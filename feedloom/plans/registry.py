@@ -18,7 +18,7 @@ from feedloom.functions.dates import utc_day, valid_yyyymmdd_int
 from feedloom.functions.text import split_key_list
 from feedloom.operators.rows import broadcast_if_small, greatest_per_group
 from feedloom.session import job_dir, read_table
-from feedloom.sources.stores import has_data, read_parquet, replace_table
+from feedloom.sources.stores import publish_table, published_table
 
 ROUTE_KEY = ["source_system", "endpoint_url", "api_name"]
 MERGED_COLUMNS = [
@@ -174,11 +174,10 @@ def merge_into_store(store: str, seed: DataFrame, initial: DataFrame | None = No
     """Create the stored registry if absent (from ``initial`` or empty), merge the seed, replace it."""
     spark = seed.sparkSession
     check_seed(seed)
-    if not has_data(spark, store):
-        start = conform_registry(initial) if initial is not None else spark.createDataFrame([], REGISTRY_SCHEMA)
-        start.write.mode("overwrite").parquet(store)
-    current = read_parquet(spark, store, REGISTRY_SCHEMA)
-    return replace_table(merge_seed(current, seed), store)
+    current = published_table(spark, store, REGISTRY_SCHEMA)
+    if current is None:
+        current = conform_registry(initial) if initial is not None else spark.createDataFrame([], REGISTRY_SCHEMA)
+    return publish_table(merge_seed(current, seed), store)
 
 
 def registry_seed_merge(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Parquet stores written by the jobs: whole-table replacement and small state records.
+"""Parquet stores written by the jobs: published tables and small state records.
 
-Plain Parquet has no transactions, so a job that rewrites a table it has just
-read first materialises the new contents with a reliable ``checkpoint`` (in
-the shared checkpoint folder) and only then overwrites the table.  One writer
-per table is assumed.
+Plain Parquet has no transactions, so a job never changes the files of a table that it
+serves.  New contents go to a new folder, and one appended state record then makes them the
+table's contents.  A job that stops in between leaves the table as it was, and its next run
+starts from there.  Folders that no record names any more stay until someone removes them.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 import json
 import os
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -35,8 +38,8 @@ def has_data(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_path(spark, path)
     files = fs.listFiles(p, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.endswith(".parquet"):
+        name = files.next().getPath().toString()
+        if name.endswith(".parquet") and "/_temporary/" not in name:
             return True
     return False
 
@@ -50,28 +53,41 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df``, safely even when ``df`` reads that table."""
-    staged = df.checkpoint(eager=True)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def new_part() -> str:
+    """A folder name that no earlier run has used."""
+    return "p" + uuid4().hex
+
+
+def publish_table(df: DataFrame, store: str) -> DataFrame:
+    """Make ``df`` the contents of the table at ``store``; ``df`` may read that table."""
+    part = new_part()
+    df.write.parquet(f"{store}/data/{part}")
+    write_state(df.sparkSession, f"{store}/state", {"part": part})
+    return df.sparkSession.read.schema(df.schema).parquet(f"{store}/data/{part}")
+
+
+def published_table(spark: SparkSession, store: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table last published at ``store``, if there is one."""
+    state = read_state(spark, f"{store}/state")
+    return read_parquet(spark, f"{store}/data/{state['part']}", schema) if state else None
+
+
+def _last_state(spark: SparkSession, path: str):
+    if not has_data(spark, path):
+        return None
+    return spark.read.schema("number long, record string").parquet(path).orderBy(F.desc("number")).first()
 
 
 def write_state(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Store a small state record (one JSON line) next to a table."""
-    spark.createDataFrame([(json.dumps(record, default=str),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    """Append a small state record; the newest one counts."""
+    last = _last_state(spark, path)
+    row = ((last["number"] if last else 0) + 1, json.dumps(record, default=str))
+    spark.createDataFrame([row], "number long, record string").coalesce(1).write.mode("append").parquet(path)
 
 
 def read_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    return json.loads(rows[0][0]) if rows else None
+    last = _last_state(spark, path)
+    return json.loads(last["record"]) if last else None
 
 
 def join_path(*parts: str) -> str:

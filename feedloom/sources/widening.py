@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.sources.stores import has_data, read_state, replace_table, write_state
+from feedloom.sources.stores import new_part, read_state, write_state
 
 _WHOLE = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
 # (stored, wider) type pairs Parquet reads in place.
@@ -27,8 +27,20 @@ _READABLE = {
 }
 
 
+def _digits(t: T.DataType) -> tuple[int, int] | None:
+    """Digits before and after the point that an exact number type can hold."""
+    if isinstance(t, T.DecimalType):
+        return t.precision - t.scale, t.scale
+    whole = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+    return (whole[type(t)], 0) if type(t) in whole else None
+
+
 def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
-    """The type both values fit in: longer whole numbers, then doubles, dates into timestamps, else text."""
+    """The type both values fit in.
+
+    Longer whole numbers; decimals with room for all digits of both, or text beyond 38 digits;
+    doubles once either is a float; dates into timestamps; else text.
+    """
     if a == b:
         return a
     rank = {t: i for i, t in enumerate(_WHOLE)}
@@ -36,6 +48,10 @@ def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
     if ta in rank and tb in rank:
         return a if rank[ta] >= rank[tb] else b
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+    digits = [_digits(t) for t in (a, b)]
+    if all(digits):
+        before, after = (max(x) for x in zip(*digits))
+        return T.DecimalType(before + after, after) if before + after <= 38 else T.StringType()
     if isinstance(a, numeric) and isinstance(b, numeric):
         return T.DoubleType()
     temporal = {T.DateType, T.TimestampType, T.TimestampNTZType}
@@ -62,34 +78,26 @@ def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def stored_schema(spark: SparkSession, store: str) -> T.StructType | None:
-    state = read_state(spark, f"{store}/schema")
-    return T.StructType.fromJson(state) if state else None
-
-
 def read_widened(spark: SparkSession, store: str) -> DataFrame:
     """The table under its current (widest) schema."""
-    return spark.read.schema(stored_schema(spark, store)).parquet(f"{store}/data")
+    state = read_state(spark, f"{store}/state")
+    return spark.read.schema(T.StructType.fromJson(state["schema"])).parquet(*[f"{store}/data/{part}" for part in state["parts"]])
 
 
 def append_widening(batch: DataFrame, store: str) -> T.StructType:
     """Append ``batch`` to the table at ``store``, widening its schema by name; returns the new schema."""
     spark = batch.sparkSession
-    old = stored_schema(spark, store)
-    if old is None or not has_data(spark, f"{store}/data"):
-        schema = batch.schema
-    else:
+    state = read_state(spark, f"{store}/state") or {"parts": []}
+    schema, parts = batch.schema, state["parts"]
+    rows = batch
+    if parts:
+        old = T.StructType.fromJson(state["schema"])
         schema = widen(old, batch.schema)
-        stored = {f.name: f.dataType for f in old.fields}
-        rewrite = any(
-            f.name in stored
-            and stored[f.name] != f.dataType
-            and (stored[f.name].typeName(), f.dataType.typeName()) not in _READABLE
-            for f in schema.fields
-        )
-        if rewrite:
-            current = spark.read.schema(old).parquet(f"{store}/data")
-            replace_table(_cast_to(current, schema), f"{store}/data")
-    _cast_to(batch, schema).write.mode("append").parquet(f"{store}/data")
-    write_state(spark, f"{store}/schema", schema.jsonValue())
+        rows = _cast_to(batch, schema)
+        changed = [(f.dataType, schema[f.name].dataType) for f in old.fields if f.dataType != schema[f.name].dataType]
+        if any((a.typeName(), b.typeName()) not in _READABLE for a, b in changed):
+            rows, parts = _cast_to(read_widened(spark, store), schema).unionByName(rows), []
+    part = new_part()
+    rows.write.parquet(f"{store}/data/{part}")
+    write_state(spark, f"{store}/state", {"schema": schema.jsonValue(), "parts": [*parts, part]})
     return schema

@@ -116,17 +116,17 @@ def test_resume_equals_one_shot(spark, scratch):
 
     for day in (D[1], D[2], D[4], D[7]):
         apply(day)
-    stored = spark.read.parquet(f"{store}/history")
+    stored = funds.stored_history(spark, store)
     one_shot = history_from_snapshots(df, ["fund_id"], "snapshot_date", ["v"])
     assert as_set(stored, funds_cols) == as_set(one_shot, funds_cols)
     before = as_set(stored, funds_cols)
     apply(D[7])  # nothing new: nothing changes
-    assert as_set(spark.read.parquet(f"{store}/history"), funds_cols) == before
+    assert as_set(funds.stored_history(spark, store), funds_cols) == before
     late = df.unionByName(snapshots(spark, [("A", "z", T, "s3", D[3])]))
     funds.apply_snapshots(late, store, keys=["fund_id"], payload=["v"])  # older than the last applied date
-    assert as_set(spark.read.parquet(f"{store}/history"), funds_cols) == before
+    assert as_set(funds.stored_history(spark, store), funds_cols) == before
     funds.apply_snapshots(late, store, full_refresh=True, keys=["fund_id"], payload=["v"])
-    refreshed = as_set(spark.read.parquet(f"{store}/history"), funds_cols)
+    refreshed = as_set(funds.stored_history(spark, store), funds_cols)
     assert refreshed == as_set(history_from_snapshots(late, ["fund_id"], "snapshot_date", ["v"]), funds_cols)
 
 

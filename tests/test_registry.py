@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans import registry
+from feedloom.sources.stores import published_table
 
 
 def as_rows(df):
@@ -17,7 +18,7 @@ def test_merge_twice_changes_nothing_and_keeps_cursors(spark, sf001, scratch):
     once = as_rows(registry.merge_into_store(store, seed, initial=reg))
     twice = as_rows(registry.merge_into_store(store, seed))
     assert once == twice
-    merged = spark.read.parquet(store)
+    merged = published_table(spark, store)
     before = reg.select(*registry.ROUTE_KEY, F.col("last_watermark_value").alias("old"))
     joined = merged.join(before, registry.ROUTE_KEY)
     assert joined.where(~F.col("old").eqNullSafe(F.col("last_watermark_value"))).count() == 0
@@ -30,10 +31,10 @@ def test_conflicting_seed_fails_without_writing(spark, sf001, scratch):
     clash = row.unionByName(row.withColumn("refresh_frequency", F.lit("hourly")))
     store = f"{scratch}/registry"
     registry.merge_into_store(store, reg.limit(0), initial=reg)
-    before = as_rows(spark.read.parquet(store))
+    before = as_rows(published_table(spark, store))
     with pytest.raises(ValueError):
         registry.merge_into_store(store, clash)
-    assert as_rows(spark.read.parquet(store)) == before
+    assert as_rows(published_table(spark, store)) == before
 
 
 def test_routing_domains(spark, sf001):

@@ -8,7 +8,7 @@ from feedloom.operators.tiles import exact_ntile
 
 def inverted(spark, n):
     df = spark.createDataFrame([(i, float(i)) for i in range(n)], "id int, r double")
-    tiled = exact_ntile(df, 5, [F.col("r").asc(), F.col("id").asc()], single_task_limit=0)
+    tiled = exact_ntile(df, 5, [F.col("r").asc(), F.col("id").asc()])
     return [6 - r["tile"] for r in tiled.orderBy("r").collect()]
 
 
@@ -21,7 +21,7 @@ def test_matches_ntile_with_ties_nulls_and_groups(spark):
     rows = [(i, i % 3, None if i % 7 == 0 else float(i % 11), i % 4 == 0) for i in range(1, 400)]
     df = spark.createDataFrame(rows, "id int, g int, r double, e boolean")
     order = [F.col("r").asc_nulls_last(), F.col("id").asc()]
-    got = exact_ntile(df, 5, order, partition_by=["g", "e"], slices=7, single_task_limit=0)
+    got = exact_ntile(df, 5, order, partition_by=["g", "e"], slices=7)
     want = df.withColumn("tile", F.ntile(5).over(Window.partitionBy("g", "e").orderBy(*order)))
     assert sorted(map(tuple, got.select("id", "tile").collect())) == sorted(map(tuple, want.select("id", "tile").collect()))
 
@@ -31,7 +31,7 @@ def test_one_hot_group(spark):
     rows = [(i, 0 if i < 900 else i % 5, float((i * 37) % 101)) for i in range(1000)]
     df = spark.createDataFrame(rows, "id int, g int, r double")
     order = [F.col("r").asc(), F.col("id").asc()]
-    got = exact_ntile(df, 5, order, partition_by=["g"], slices=16, single_task_limit=0)
+    got = exact_ntile(df, 5, order, partition_by=["g"], slices=16)
     want = df.withColumn("tile", F.ntile(5).over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.select("id", "tile").collect())) == sorted(map(tuple, want.select("id", "tile").collect()))
 
@@ -40,5 +40,5 @@ def test_small_groups_take_the_window_path(spark):
     df = spark.createDataFrame([(i, float(i % 13)) for i in range(50)], "id int, r double")
     order = [F.col("r").asc(), F.col("id").asc()]
     small = exact_ntile(df, 5, order)
-    sliced = exact_ntile(df, 5, order, single_task_limit=0)
+    sliced = exact_ntile(df, 5, order)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, sliced.collect()))
