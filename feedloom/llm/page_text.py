@@ -1,12 +1,16 @@
-"""Main text of web pages, chosen by the text on their tag paths.
+"""Main text of web pages: the element that holds the running text, whole.
 
-A page is a list of blocks, each with the path of tags from the root to it.  Per path, the
-text length and the punctuation of its blocks are summed and divided by the number of blocks:
-running text has long blocks with many marks, menus and notices have short ones with few.
-Both ratios are smoothed with those of the enclosing element, so that a short heading among
-long paragraphs counts with them, multiplied, and compared with a share of the page's best
-path.  What markup itself names as not being the article (navigation, forms, scripts,
-adverts, comments and the like) never takes part.
+A page is a tree of elements with blocks of text.  What markup itself names as not being the
+article (navigation, forms, scripts, adverts, comments and the like) never takes part.  The
+article is the smallest element with more than half of the remaining running text (blocks
+with punctuation), widened to the ``article`` or ``main`` around it.  Where a page has neither,
+it is widened as long as that adds headings, lists, tables or captions and not mostly links.
+All blocks in it belong to the text, however short.
+
+An article may also go on outside that element.  There, text length and punctuation are
+summed per tag path and divided by the number of blocks, smoothed with those of the enclosing
+element, multiplied, and compared with a share of the page's best path: running text has long
+blocks with many marks, menus and notices have short ones with few.
 
 Defined cases: null or empty html, and pages without such text, give an empty string.  Markup
 that isn't closed is closed where the next block begins.
@@ -16,6 +20,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,29 +54,47 @@ BESIDE = re.compile(
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
-#: Paths whose fused ratio is below this share of the page's best are left out.
+#: Elements that are part of an article when they stand beside its paragraphs.
+PARTS = set("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
+
+#: Outside the article's element, paths whose fused ratio is below this share of the page's best are left out.
 SHARE = 0.05
 
 
-class Blocks(HTMLParser):
-    """Collects a page's blocks as (path, text)."""
+class Element(NamedTuple):
+    tag: str
+    parent: int
+    beside: bool
+
+
+class Block(NamedTuple):
+    element: int
+    text: str
+    linked: int
+
+
+class Page(HTMLParser):
+    """Collects a page's elements, each after the one around it, and its blocks of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.found: list[tuple[tuple[str, ...], str]] = []
+        self.elements = [Element("", 0, False)]
+        self.open: list[int] = []
+        self.blocks: list[Block] = []
         self.words: list[str] = []
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.found.append((tuple(tag for tag, _ in self.open if tag not in INLINE), text))
-        self.words = []
+            around = next((e for e in reversed(self.open) if self.elements[e].tag not in INLINE), 0)
+            self.blocks.append(Block(around, text, min(self.linked, len(text))))
+        self.words, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.end_block()
-            names = [name for name, _ in self.open]
+            names = [self.elements[e].tag for e in self.open]
             closes = {"li": "li", "tr": "tr", "td": "td", "th": "td", "dd": "dt", "dt": "dd", "option": "option"}.get(tag, "p")
             if "p" in names:
                 self.leave("p")
@@ -82,52 +105,98 @@ class Blocks(HTMLParser):
         if tag not in VOID:
             marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
             beside = tag in APART or (tag not in ("html", "body", "article", "main") and bool(BESIDE.search(marks)))
-            self.open.append((tag, beside or bool(self.open and self.open[-1][1])))
+            around = self.open[-1] if self.open else 0
+            self.open.append(len(self.elements))
+            self.elements.append(Element(tag, around, beside or self.elements[around].beside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(name == tag for name, _ in self.open):
+        if any(self.elements[e].tag == tag for e in self.open):
             self.leave(tag)
 
     def leave(self, tag: str) -> None:
         """Close the innermost open element of that name and all in it."""
-        while self.open.pop()[0] != tag:
+        while self.elements[self.open.pop()].tag != tag:
             pass
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and self.elements[self.open[-1]].beside):
             self.words.append(data)
-
-
-def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks of a page that may belong to its article, in page order."""
-    parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.found
-
-
-def main_text(html: str) -> str:
-    """The blocks on the paths with most running text, one in a line."""
-    blocks = page_blocks(html)
-    totals = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        marks = len(PUNCTUATION.findall(text))
+            if any(self.elements[e].tag == "a" for e in self.open):
+                self.linked += len(data.strip())
+
+
+def read_page(html: str) -> Page:
+    page = Page()
+    page.feed(html)
+    page.close()
+    page.end_block()
+    return page
+
+
+def totals(elements: list[Element], blocks: list[Block], values: list[float]) -> list[float]:
+    """For each element, the sum of its blocks' values."""
+    out = [0.0] * len(elements)
+    for block, value in zip(blocks, values):
+        out[block.element] += value
+    for e in range(len(elements) - 1, 0, -1):
+        out[elements[e].parent] += out[e]
+    return out
+
+
+def article_element(elements: list[Element], blocks: list[Block]) -> int:
+    """The element that holds the article."""
+    running = totals(elements, blocks, [len(b.text) * (1 if PUNCTUATION.search(b.text) else 0.1) for b in blocks])
+    found = max(e for e, n in enumerate(running) if n > running[0] / 2 or e == 0)
+    around = found
+    while around and elements[around].tag not in ("article", "main"):
+        around = elements[around].parent
+    if around:
+        return around
+    length = totals(elements, blocks, [len(b.text) for b in blocks])
+    linked = totals(elements, blocks, [b.linked for b in blocks])
+    parts = totals(elements, blocks, [not PARTS.isdisjoint((elements[b.element].tag, elements[elements[b.element].parent].tag)) for b in blocks])
+    around = found
+    while around:
+        around = elements[around].parent
+        if parts[around] > parts[found] and 2 * (linked[around] - linked[found]) < length[around] - length[found]:
+            found = around
+    return found
+
+
+def running_paths(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Whether each block stands on a path with much running text."""
+    paths: list[tuple[str, ...]] = [()]
+    for tag, parent, _ in elements[1:]:
+        paths.append(paths[parent] if tag in INLINE else (*paths[parent], tag))
+    sizes = defaultdict(lambda: [0, 0, 0])
+    for block in blocks:
+        path, marks = paths[block.element], len(PUNCTUATION.findall(block.text))
         for place in (path, (*path[:-1], "*")):
-            for k, n in enumerate((1, len(text), marks)):
-                totals[place][k] += n
+            for k, n in enumerate((1, len(block.text), marks)):
+                sizes[place][k] += n
 
     def ratio(path: tuple[str, ...]) -> float:
-        own, around = totals[path], totals[(*path[:-1], "*")]
+        own, around = sizes[path], sizes[(*path[:-1], "*")]
         length = own[1] / own[0] + around[1] / around[0]
         marks = own[2] / own[0] + around[2] / around[0]
         return length * (marks + 0.1)
 
-    ratios = {path: ratio(path) for path, _ in blocks}
+    ratios = {path: ratio(path) for path in {paths[b.element] for b in blocks}}
     least = SHARE * max(ratios.values(), default=0)
-    return "\n".join(text for path, text in blocks if ratios[path] >= least)
+    return [ratios[paths[b.element]] >= least for b in blocks]
+
+
+def main_text(html: str) -> str:
+    """The blocks of the page's article, one in a line."""
+    page = read_page(html)
+    article = article_element(page.elements, page.blocks)
+    inside = [e == article for e in range(len(page.elements))]
+    for e in range(article + 1, len(inside)):
+        inside[e] = inside[page.elements[e].parent]
+    running = running_paths(page.elements, page.blocks)
+    return "\n".join(b.text for b, runs in zip(page.blocks, running) if runs or inside[b.element])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", to: str = "text") -> DataFrame:

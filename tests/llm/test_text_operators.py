@@ -185,6 +185,23 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_main_text_keeps_short_parts_beside_long_paragraphs(outer):
+    paragraphs = [f"Made-up paragraph {k}, " + "with some words, and more. " * 15 for k in range(8)]
+    parts = [
+        ("<div><h2>{}</h2></div>", "Wrapped heading"),
+        ("<ul><li>{}</li></ul>", "One item"),
+        ("<table><caption>{}</caption></table>", "Sizes"),
+        ("<table><tr><td>{}</td></tr></table>", "12"),
+        ("<figure><img src='x.png'><figcaption>{}</figcaption></figure>", "A caption"),
+    ]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs[:4]) + "".join(tag.format(text) for tag, text in parts)
+    body += f"<div>{''.join(f'<p>{p}</p>' for p in paragraphs[4:])}</div>"
+    page = f"<body><div><a href='/'>Home</a> <a href='/all'>All pages</a></div><{outer}><div><h1>Title</h1></div><div>{body}</div></{outer}><div>(c) us</div></body>"
+    want = ["Title", *paragraphs[:4], *[text for _, text in parts], *paragraphs[4:]]
+    assert page_text.main_text(page) == "\n".join(" ".join(text.split()) for text in want)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
