@@ -202,6 +202,25 @@ def test_main_text_keeps_short_parts_beside_long_paragraphs(outer):
     assert page_text.main_text(page) == "\n".join(" ".join(text.split()) for text in want)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<div class='site has-sidebar'>{}</div>",
+        "<div class='content no-sidebar'>{}</div>",
+        "<div class='post share-enabled'>{}</div>",
+        "<div class='sidebar-left'>{}</div>",
+        "<form id='search'>{}</form>",
+    ],
+)
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_of_pages_in_a_wrapper_with_a_layout_name(wrapper, inner):
+    article = f"<{inner}><header><h1 id='search'>Title</h1></header><p>Some made-up text, long enough.</p><p>And more of it, too.</p></{inner}>"
+    comments = "<div class='comments'><article><p>" + "I was here, and it was nice. " * 20 + "</p></article></div>"
+    beside = "<div class='sidebar'><p>Read this, too.</p></div>"
+    page = f"<html><head><title>T</title><body>{wrapper.format(article + beside + comments)}<div>(c) us</div>"
+    assert page_text.main_text(page) == "Title\nSome made-up text, long enough.\nAnd more of it, too."
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
