@@ -1,10 +1,12 @@
-"""Score texts by a bigram model with interpolated modified Kneser-Ney smoothing.
+"""Score texts by an n-gram model with interpolated modified Kneser-Ney smoothing.
 
-Counting, in Spark: every task hashes its words and merges its pairs of neighbours, pairs are
-exchanged by ranges of their hash and counted, and from the counts come each word's totals
-as a history and the number of words it follows.  Each range is stored as sorted numpy
-arrays below the session's shared folder.  Scoring tasks map these files into memory and
-look up their words by binary search, so a model may be much larger than a task's memory.
+Counting, in Spark: every task hashes its words and merges its n-grams, which are exchanged by
+ranges of the hash of their last two words.  So all n-grams with the same ending meet, and one
+task can count them and, for each shorter ending, the different words before it.  From these
+counts come the totals of every context, which are exchanged once more.  Each range is stored as
+sorted numpy arrays below the session's shared folder.  Scoring tasks map these files into
+memory and look up their words by binary search, so a model may be much larger than a task's
+memory.
 
 The shared folder must be a mounted file system (a ``file:`` path that all machines see),
 since numpy maps files only.  Files appear under their final name when complete, so a task
@@ -34,24 +36,41 @@ from feedloom.session import job_dir, read_table, shuffle_partitions
 #: Hashes of the end of a text and of what stands before its first word.
 END, START = np.uint64(1), np.uint64(2)
 
-PAIRS = {"before": "u8", "word": "u8", "n": "u4"}
-#: What a range of pairs says about a word: as history its tokens and how many words follow it
-#: once, twice, more often; as a word how many histories it has.
-WORDS = {"word": "u8", "tokens": "u8", "once": "u4", "twice": "u4", "more": "u4", "histories": "u4"}
+#: What stands before the start, in n-grams that are shorter than the order.
+NONE = np.uint64(0)
 
+#: Words in an n-gram, if nothing else is asked for.
+ORDER = 3
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Histories and tokens of texts, and each text's bounds in them."""
+#: What a range of n-grams says about a context: the sum of the counts of what follows it, and how
+#: many words follow once, twice, more often; and, if it is a word, its tokens and how many
+#: different words stand before it.
+CONTEXTS = {"key": "u8", "total": "u8", "once": "u4", "twice": "u4", "more": "u4", "tokens": "u8", "histories": "u4"}
+
+
+def gram_columns(order: int) -> dict[str, str]:
+    return {f"w{k}": "u8" for k in range(order)} | {"n": "u4"}
+
+
+def tokens(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each token, as one array for each place, and each text's bounds in them."""
     words, bounds = word_hashes(data, offsets)
     found = np.insert(words, bounds[1:], END)
     bounds = bounds + np.arange(len(bounds))
-    before = np.concatenate([[START], found[:-1]])
-    before[bounds[:-1]] = START
-    return before, found, bounds
+    grams = [found]
+    for k in range(1, order):
+        before = np.concatenate([[NONE], grams[0][:-1]])
+        before[bounds[:-1]] = START if k == 1 else NONE
+        grams.insert(0, before)
+    return grams, bounds
 
 
-def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(before * BASE + word)
+def gram_key(words: list[np.ndarray]) -> np.ndarray:
+    """Hash n-grams; a single word is its own key."""
+    key = words[0]
+    for word in words[1:]:
+        key = mixed(key * BASE + word)
+    return key
 
 
 def merged(keys: np.ndarray, **counts: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -71,20 +90,20 @@ def local_folder(folder: str) -> str:
 
 
 def save(folder: str, kind: str, part: int, **arrays: np.ndarray) -> None:
-    """Write arrays as ``<kind>-<name>-<part>.npy``; each file appears whole or not at all."""
+    """Write arrays, in the smallest type that holds them, as ``<kind>-<name>-<part>.npy``; each file appears whole or not at all."""
     os.makedirs(folder, exist_ok=True)
     for name, values in arrays.items():
         draft = os.path.join(folder, f".{uuid.uuid4().hex}")
         with open(draft, "wb") as out:
-            np.save(out, values)
+            np.save(out, values.astype(np.min_scalar_type(values.max(initial=0)), copy=False))
         os.replace(draft, os.path.join(folder, f"{kind}-{name}-{part}.npy"))
 
 
 class Model:
-    """A trained model: its folder, number of ranges and totals."""
+    """A trained model: its order, folder, number of ranges and totals."""
 
-    def __init__(self, folder: str, parts: int, totals: dict[str, float]):
-        self.folder, self.parts, self.totals = folder, parts, totals
+    def __init__(self, order: int, folder: str, parts: int, totals: dict[str, float]):
+        self.order, self.folder, self.parts, self.totals = order, folder, parts, totals
         self.files: dict[str, np.ndarray | None] = {}
 
     def array(self, kind: str, name: str, part: int) -> np.ndarray | None:
@@ -93,36 +112,40 @@ class Model:
             self.files[path] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return self.files[path]
 
-    def look_up(self, kind: str, keys: np.ndarray, *names: str) -> list[np.ndarray]:
-        """Stored values for each key, 0 where it is unknown."""
-        asked, place = np.unique(keys, return_inverse=True)
+    def look_up(self, kind: str, keys: np.ndarray, by: np.ndarray, *names: str) -> list[np.ndarray]:
+        """Stored values for each key, 0 where it is unknown; ``by`` has the hashes that tell its range."""
+        asked, first, place = np.unique(keys, return_index=True, return_inverse=True)
         out = [np.zeros(len(asked)) for _ in names]
-        at = ranges(asked, self.parts)
-        cuts = np.searchsorted(at, np.arange(self.parts + 1))
+        at = ranges(by[first], self.parts)
+        order = np.argsort(at, kind="stable")
+        cuts = np.searchsorted(at[order], np.arange(self.parts + 1))
         for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             stored = self.array(kind, "key", part) if b > a else None
             if stored is None or not len(stored):
                 continue
-            found = np.minimum(np.searchsorted(stored, asked[a:b]), len(stored) - 1)
-            known = np.flatnonzero(stored[found] == asked[a:b])
+            rows = order[a:b]
+            found = np.minimum(np.searchsorted(stored, asked[rows]), len(stored) - 1)
+            known = np.flatnonzero(stored[found] == asked[rows])
             for x, name in zip(out, names):
-                x[a + known] = self.array(kind, name, part)[found[known]]
+                x[rows[known]] = self.array(kind, name, part)[found[known]]
         return [x[place] for x in out]
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and its log10 probability by single words and by the model."""
         t = self.totals
-        before, word, bounds = tokens(data, offsets)
-        (n,) = self.look_up("pair", pair_key(before, word), "n")
-        history, once, twice, more = self.look_up("word", before, "tokens", "once", "twice", "more")
-        kept_back = t["pair_d1"] * once + t["pair_d2"] * twice + t["pair_d3"] * more
-        count, histories = self.look_up("word", word, "tokens", "histories")
-        count[word == END] = t["starts"]  # nothing follows an end, and each text has one
-        lower = (np.maximum(histories - discount(histories, t, "histories"), 0) + t["histories_left"] / (t["words"] + 1)) / max(t["pairs"], 1)
+        grams, bounds = tokens(data, offsets, self.order)
+        word, ending = grams[-1], gram_key(grams[-2:])
+        count, histories = self.look_up("context", word, word, "tokens", "histories")
+        p = (np.maximum(histories - discount(histories, t, "histories"), 0) + t["histories_left"] / (t["words"] + 1)) / max(t["pairs"], 1)
         if not t["pairs"]:
-            lower[:] = 1 / (t["words"] + 1)
-        seen = history > 0
-        p = np.where(seen, (np.maximum(n - discount(n, t, "pair"), 0) + kept_back * lower) / np.where(seen, history, 1), lower)
+            p[:] = 1 / (t["words"] + 1)
+        for k in range(2, self.order + 1):
+            (n,) = self.look_up(f"gram{k}", gram_key(grams[-k:]), ending, "n")
+            context = gram_key(grams[-k:-1])
+            total, once, twice, more = self.look_up("context", context, context, "total", "once", "twice", "more")
+            kept_back = t[f"gram{k}_d1"] * once + t[f"gram{k}_d2"] * twice + t[f"gram{k}_d3"] * more
+            seen = (total > 0) & (grams[-k] != NONE)
+            p = np.where(seen, (np.maximum(n - discount(n, t, f"gram{k}"), 0) + kept_back * p) / np.where(seen, total, 1), p)
         base = np.log10((count + 1) / (t["tokens"] + t["words"] + 1))
         return {"n_tokens": np.diff(bounds), "n_known": sums(count > 0, bounds), "base_score": sums(base, bounds), "score": sums(np.log10(p), bounds)}
 
@@ -139,74 +162,98 @@ def discounts(kind: str, once: float, twice: float, thrice: float, four: float)
     return {f"{kind}_d{k}": float(min(max(d, 0.05), k - 0.05)) for k, d in enumerate(values, 1)}
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count the texts' words and pairs and store the model."""
+def adjusted_counts(grams: list[np.ndarray], n: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of each length, from the longest to pairs: words, sorted keys, counts and tokens.
+
+    The longest count as often as they stand in the texts, and so do those at a text's start; others
+    count once for each different word before them.
+    """
+    longest, n = len(grams), n.astype(np.int64)
+    for k in range(longest, 1, -1):
+        keys = gram_key(grams[-k:])
+        order = np.argsort(keys)
+        runs = sorted_runs(keys[order])
+        different = np.diff(np.append(runs, len(keys)))
+        n = np.add.reduceat(n[order], runs)
+        keys, grams = keys[order[runs]], [word[order[runs]] for word in grams[-k:]]
+        counts = n if k == longest else np.where(grams[0] == START, n, different)
+        whole = grams[0] != NONE
+        yield [word[whole] for word in grams], keys[whole], counts[whole], n[whole]
+
+
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
+    """Count the texts' n-grams of up to ``order`` words and store the model."""
+    if order < 2:
+        raise ValueError("Kneser-Ney smoothing needs n-grams of two words at least")
     spark = docs.sparkSession
     parts = shuffle_partitions(spark)
     folder = local_folder(job_dir(spark, "language_model"))
+    columns = gram_columns(order)
+    sizes = [f"gram{k}_n{j}" for k in range(2, order + 1) for j in range(1, 5)]
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[dict[str, np.ndarray]]:
             for batch in batches:
                 for _, _, data, offsets in blocks(batch.column(0)):
-                    before, word, _ = tokens(data, offsets)
-                    yield {"before": before, "word": word}
+                    grams, _ = tokens(data, offsets, order)
+                    yield dict(zip(columns, grams))
 
         for x in gathered(found()):
-            keys = pair_key(x["before"], x["word"])
-            order = np.argsort(keys)
-            runs = sorted_runs(keys[order])
-            first = order[runs]
+            grams = list(x.values())
+            keys = gram_key(grams)
+            by_key = np.argsort(keys)
+            runs = sorted_runs(keys[by_key])
             n = np.diff(np.append(runs, len(keys)))
-            yield pack(PAIRS, parts, keys[first], before=x["before"][first], word=x["word"][first], n=n)
+            first = by_key[runs]
+            endings = gram_key([word[first] for word in grams[-2:]])
+            by_ending = np.argsort(endings)  # equal words in a row compress
+            values = [word[first[by_ending]] for word in grams] + [n[by_ending]]
+            yield pack(columns, parts, endings[by_ending], **dict(zip(columns, values)))
 
-    def store_pairs(table: pa.Table) -> pa.Table:
+    def store_grams(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        x = unpack(PAIRS, table)
-        keys = pair_key(x["before"], x["word"])
-        order = np.argsort(keys)
-        runs = sorted_runs(keys[order])
-        n = np.add.reduceat(x["n"][order].astype(np.int64), runs)
-        before, word = x["before"][order[runs]], x["word"][order[runs]]
-        save(folder, "pair", part, key=keys[order[runs]], n=n.astype(np.uint32))
-        as_history = {"tokens": n, "once": n == 1, "twice": n == 2, "more": n > 2}
-        as_word = {"histories": np.ones(len(n), np.int64)}
-        values = {name: np.concatenate([x, np.zeros(len(n), np.int64)]) for name, x in as_history.items()}
-        values |= {name: np.concatenate([np.zeros(len(n), np.int64), x]) for name, x in as_word.items()}
-        keys, values = merged(np.concatenate([before, word]), **values)
-        words = pack(WORDS, parts, keys, word=keys, **values)
-        sizes = [int((n == k).sum()) for k in range(1, 5)]
-        counts = pa.table({f"n{k}": pa.array([v] + [0] * (len(words) - 1), pa.int64()) for k, v in enumerate(sizes, 1)})
-        return pa.table({**{c: words[c] for c in words.schema.names}, **{c: counts[c] for c in counts.column_names}})
-
-    def store_words(table: pa.Table) -> pa.Table:
+        *grams, n = unpack(columns, table).values()
+        found, counted = [], {}
+        for words, keys, counts, times in adjusted_counts(grams, n):
+            k = len(words)
+            save(folder, f"gram{k}", part, key=keys, n=counts)
+            counted |= {f"gram{k}_n{j}": int((counts == j).sum()) for j in range(1, 5)}
+            found.append({"key": gram_key(words[:-1]), "total": counts, "once": counts == 1, "twice": counts == 2, "more": counts > 2})
+        # the last are the pairs, of which each has one word before its second
+        found.append({"key": words[-1], "tokens": times, "histories": np.ones(len(times), np.int64)})
+        values = {name: np.concatenate([x.get(name, np.zeros(len(x["key"]), np.int64)).astype(np.int64) for x in found]) for name in CONTEXTS if name != "key"}
+        keys, values = merged(np.concatenate([x["key"] for x in found]), **values)
+        out = pa.Table.from_batches([pack(CONTEXTS, parts, keys, key=keys, **values)])
+        for name in sizes:
+            out = out.append_column(name, pa.array([counted[name]] + [0] * (len(out) - 1), pa.int64()))
+        return out
+
+    def store_contexts(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        x = unpack(WORDS, table)
-        keys, s = merged(x["word"], **{name: x[name].astype(np.int64) for name in WORDS if name != "word"})
-        save(folder, "word", part, key=keys, **s)
-        known = keys != START
+        x = unpack(CONTEXTS, table)
+        keys, s = merged(x["key"], **{name: x[name].astype(np.int64) for name in CONTEXTS if name != "key"})
+        save(folder, "context", part, key=keys, **s)
         out = {
-            "starts": s["tokens"][~known].sum(),
             "tokens": s["tokens"].sum(),
-            "words": known.sum(),
+            "words": (s["tokens"] > 0).sum(),
             "pairs": s["histories"].sum(),
             **{f"h{k}": (s["histories"] == k).sum() for k in range(1, 5)},
             "h": (s["histories"] > 0).sum(),
+            **{name: sum(table[name].to_pylist()) for name in sizes},
         }
         return pa.table({name: pa.array([int(v)], pa.int64()) for name, v in out.items()})
 
-    sent = docs.select(text_col).mapInArrow(count_pairs, ddl(PAIRS))
-    staged = job_dir(spark, "language_model_words")
-    numbers = ", ".join(f"n{k} long" for k in range(1, 5))
-    sent.groupBy("part").applyInArrow(store_pairs, f"{ddl(WORDS)}, {numbers}").write.parquet(staged)
-    counted = spark.read.parquet(staged)
-    pairs = counted.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(1, 5)]).first()
-    names = ["starts", "tokens", "words", "pairs", "h1", "h2", "h3", "h4", "h"]
-    stored = counted.drop("n1", "n2", "n3", "n4").groupBy("part").applyInArrow(store_words, ", ".join(f"{c} long" for c in names))
+    names = ["tokens", "words", "pairs", "h1", "h2", "h3", "h4", "h", *sizes]
+    longs = [", ".join(f"{name} long" for name in some) for some in (sizes, names)]
+    sent = docs.select(text_col).mapInArrow(count_grams, ddl(columns))
+    contexts = sent.groupBy("part").applyInArrow(store_grams, f"{ddl(CONTEXTS)}, {longs[0]}")
+    stored = contexts.groupBy("part").applyInArrow(store_contexts, longs[1])
     t = {c: float(v or 0) for c, v in stored.agg(*[F.sum(c).alias(c) for c in names]).first().asDict().items()}
-    t |= discounts("pair", *pairs) | discounts("histories", t["h1"], t["h2"], t["h3"], t["h4"])
+    for k in range(2, order + 1):
+        t |= discounts(f"gram{k}", *[t[f"gram{k}_n{j}"] for j in range(1, 5)])
+    t |= discounts("histories", t["h1"], t["h2"], t["h3"], t["h4"])
     t["histories_left"] = sum(t[f"histories_d{k}"] * m for k, m in ((1, t["h1"]), (2, t["h2"]), (3, t["h"] - t["h1"] - t["h2"])))
-    return Model(folder, parts, t)
+    return Model(order, folder, parts, t)
 
 
 SCORES = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -136,6 +137,57 @@ def test_language_model_counts_and_prefers_seen_pairs(spark):
     assert all(r.score < 0 for r in rows.values()) and rows[2].score > rows[4].score
 
 
+def plain_probabilities(texts, model):
+    """Kneser-Ney probabilities from counts in dictionaries, with the model's discounts."""
+    t, order = model.totals, model.order
+    counts = [Counter() for _ in range(order + 1)]
+    rows = [["<s>", *(text or "").split(), "</s>"] for text in texts]
+    for row in rows:
+        for i in range(1, len(row)):
+            for k in range(1, order + 1):
+                if i - k + 1 >= 0:
+                    counts[k][tuple(row[i - k + 1 : i + 1])] += 1
+    for k in range(1, order):
+        before = Counter(gram[1:] for gram in counts[k + 1])
+        counts[k] = Counter({gram: n if gram[0] == "<s>" else before[gram] for gram, n in counts[k].items()})
+    taken = lambda n, kind: t[f"{kind}_d{min(n, 3)}"] if n else 0
+
+    def probability(history, word):
+        if not history:
+            left = sum(taken(n, "histories") for n in counts[1].values()) / (len(counts[1]) + 1)
+            n = counts[1][(word,)]
+            return (max(n - taken(n, "histories"), 0) + left) / sum(counts[1].values())
+        kind, lower = f"gram{len(history) + 1}", probability(history[1:], word)
+        follow = [n for gram, n in counts[len(history) + 1].items() if gram[:-1] == history]
+        if not follow:
+            return lower
+        n = counts[len(history) + 1][(*history, word)]
+        return (max(n - taken(n, kind), 0) + sum(taken(n, kind) for n in follow) * lower) / sum(follow)
+
+    return probability
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_plain_counts_of_each_order(spark, order):
+    rng = random.Random(3)
+    texts = [None, "a", *[" ".join(rng.choice("aaabbcde") for _ in range(rng.randint(1, 12))) for _ in range(60)]]
+    frame = spark.createDataFrame(list(enumerate([*texts, "a zz b a c", "zz"])), "doc_id long, text string")
+    model = language_model.train(frame.where(f"doc_id < {len(texts)}"), order=order)
+    probability = plain_probabilities(texts, model)
+    assert sum(probability(("a", "b", "a")[1 - order :], word) for word in [*"abcde", "</s>", "zz"]) == pytest.approx(1)
+    for row in language_model.score(frame, model).collect():
+        words = ["<s>", *(row.text or "").split(), "</s>"]
+        want = sum(np.log10(probability(tuple(words[max(i - order + 1, 0) : i]), words[i])) for i in range(1, len(words)))
+        assert row.lm.score == pytest.approx(want)
+
+
+def test_language_model_uses_two_words_of_context(spark):
+    texts = ["x a b", "y a c"] * 5
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    found = language_model.score(spark.createDataFrame([("x a b",), ("x a c",)], "text string"), model).collect()
+    assert found[0].lm.score > found[1].lm.score + 0.5
+
+
 def test_byte_bpe_joins_halves_exactly():
     bpe = byte_bpe.ByteBpe(byte_bpe.vocabulary(byte_bpe.RANKS), leaf=8)
     rng = random.Random(4)
