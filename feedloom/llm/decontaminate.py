@@ -3,8 +3,8 @@
 Runs of a document's words that are as long as an item, and where it could stand because
 they share a five-word shingle with it, are windows.  Windows and items get 64-bit SimHash
 fingerprints of their words.  The bits are dealt into eight blocks: if two fingerprints
-differ in at most RADIUS (15) bits, then in some block they differ in one bit at most, so
-items are listed under each block's value and its one-bit neighbours, and an equi-join finds
+differ in at most RADIUS (23) bits, then in some block they differ in two bits at most, so
+items are listed under each block's value and its neighbours by up to two bits, and an equi-join finds
 every pair within the radius.  Each pair is then measured exactly, by the weighted Jaccard
 similarity of its five-word shingles (a shingle weighs as often as it occurs).
 
@@ -25,7 +25,7 @@ from feedloom.session import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Bits in which the fingerprints of a window and an item may differ.
-RADIUS = 15
+RADIUS = 23
 BLOCKS = 8
 
 
@@ -74,8 +74,8 @@ def block_values(fingerprint: Column) -> Column:
 
 
 def neighbours(value: Column) -> Column:
-    """A block's value and those that differ from it in one bit."""
-    return F.array(value, *[value.bitwiseXOR(F.lit(1 << bit)) for bit in range(8)])
+    """A block's value and those that differ from it in one bit or two."""
+    return F.array(*[value.bitwiseXOR(F.lit(1 << a | 1 << b)) for a in range(8) for b in range(a + 1)], value)
 
 
 def find_items(

@@ -188,6 +188,18 @@ def test_language_model_uses_two_words_of_context(spark):
     assert found[0].lm.score > found[1].lm.score + 0.5
 
 
+def test_items_with_other_words_at_their_ends_are_found(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    items = [[word() for _ in range(22)] for _ in range(600)]
+    # 16 of 18 five-word runs stay, which is a similarity of 0.8
+    texts = [" ".join([word(), *words[1:-1], word()]) for words in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_items(docs, known).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(600)]
+
+
 def test_byte_bpe_joins_halves_exactly():
     bpe = byte_bpe.ByteBpe(byte_bpe.vocabulary(byte_bpe.RANKS), leaf=8)
     rng = random.Random(4)
