@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the input tables.  All but the last return documents with their columns as they came.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import byte_bpe, decontaminate, jaccard_join, line_dedup, quality
@@ -26,16 +26,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", counted).select(docs.columns)
 
 
+def text_key() -> Column:
+    """Tells rows that share an id, or have none, apart by their texts; rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("version"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    others = jaccard_join.similarity_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the least id; one of rows with equal id and text."""
+    keyed = docs.withColumn("__key", text_key())
+    others = jaccard_join.similarity_components(keyed, "__key").where("__key <> component_id").select("__key").distinct()
+    repeated = broadcast_if_small(keyed.groupBy("__key").count().where("count > 1").select("__key"))
+    left = keyed.join(broadcast_if_small(others), "__key", "left_anti")
+    once = left.join(repeated, "__key", "left_anti")
+    return once.unionByName(left.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item stands."""
-    found = decontaminate.find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.find_items(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("__id"), "version").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("version"))
+    return docs.join(broadcast_if_small(found), same, "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from feedloom.llm import (
     byte_bpe,
     decontaminate,
@@ -285,6 +286,21 @@ def test_main_text_of_pages_in_a_wrapper_with_a_layout_name(wrapper, inner):
     assert page_text.main_text(page) == "Title\nSome made-up text, long enough.\nAnd more of it, too."
 
 
+def test_pipeline_removes_texts_not_ids(spark, scratch):
+    rng = random.Random(5)
+    text = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60))
+    first, clean, other, item, nameless = (text() for _ in range(5))
+    rows = [(1, first), (2, first), (2, clean), (3, other), (3, other), (4, item), (4, clean[::-1]), (None, nameless), (None, nameless)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    left = {(1, first), (2, clean), (3, other), (4, item), (4, clean[::-1]), (None, nameless)}
+    found = [tuple(row) for row in unique.collect()]
+    assert len(found) == len(left) and set(found) == left
+    found = [tuple(row) for row in corpus_pipeline.drop_benchmark_copies(spark, docs, scratch).collect()]
+    assert len(found) == len(rows) - 1 and (4, item) not in found
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
