@@ -16,40 +16,55 @@ Defined cases: a null text counts as empty; an empty text has no tokens and deco
 rows that share an id, or have none, are encoded one by one; ids that the vocabulary lacks are an error.
 """
 
+import hashlib
 import json
 import os
-import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from feedloom.llm.byte_bpe import vocabulary
-from feedloom.session import job_dir, read_table
+from feedloom.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK = 32 << 20
+CHUNK = 16 << 20
 
-#: Words that are encoded in one task, as counted over all chunks.
-TOGETHER = 500_000
+#: Bytes of text for each group of words that one task encodes; the group's words have fewer letters on average.
+TOGETHER = 24 << 20
 
-CHUNKS = "chunk long, rows array<long>, sizes array<int>, places binary, n_words int, words string"
+CHUNKS = "chunk long, rows array<long>, sizes array<int>, places binary, words binary"
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers by their lowest bytes, then the next ones: small numbers compress well so."""
-    return np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit numbers, compressed: all lowest bytes, then the next ones, so that small numbers take little room."""
+    planes = numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpacked(cell: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(cell, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(4, -1)
+    numbers = np.empty((planes.shape[1], 4), np.uint8)
+    for k in range(4):
+        numbers[:, k] = planes[k]
+    return numbers.view("<i4").ravel()
+
+
+def packed_words(words: list[str]) -> bytes:
+    return zstandard.compress("\n".join(words).encode(), 1)
+
+
+def unpacked_words(cell: bytes) -> list[str]:
+    return zstandard.decompress(cell).decode().split("\n")
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
@@ -64,7 +79,11 @@ def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
 
 
 def word_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Chunks of texts (id, text) as distinct words and their places."""
+    """Chunks of texts (id, text) as distinct words and their places.
+
+    A chunk's number depends on its texts and where they stand: a task that runs again gives the same ones.
+    """
+    n_chunks = 0
     for batch in batches:
         texts = pc.fill_null(batch.column(1), "")
         for first, n in slices(texts, size):
@@ -72,15 +91,17 @@ def word_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             found = words.flatten().dictionary_encode()
             at = found.indices.to_numpy()
             order = np.argsort(-np.bincount(at, minlength=len(found.dictionary)), kind="stable")
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order), dtype=np.int32)
+            places = packed(rank[at])
+            number = hashlib.blake2b(b"%d %d " % (TaskContext.get().partitionId(), n_chunks) + places, digest_size=8).digest()
+            n_chunks += 1
             yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array([uuid.uuid4().int >> 65], pa.int64()),
+                "chunk": pa.array(np.frombuffer(number, "<i8")),
                 "rows": pa.array([batch.column(0).slice(first, n)], pa.list_(pa.int64())),
                 "sizes": pa.array([words.value_lengths()], pa.list_(pa.int32())),
-                "places": pa.array([packed(rank[at])], pa.binary()),
-                "n_words": pa.array([len(order)], pa.int32()),
-                "words": pa.array(["\n".join(found.dictionary.take(pa.array(order)).to_pylist())], pa.string()),
+                "places": pa.array([places], pa.binary()),
+                "words": pa.array([packed_words(found.dictionary.take(pa.array(order)).to_pylist())], pa.binary()),
             })
 
 
@@ -102,18 +123,16 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids``, the token ids of ``text_col``, for each row."""
     tokenizer = tokenizer or vocabulary(TOKENIZER)
-    spark = docs.sparkSession
-    folder = job_dir(spark, "word_chunks")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TOGETHER
     size = CHUNK
-    texts.mapInArrow(lambda batches: word_chunks(batches, size), CHUNKS).write.option("compression", "zstd").parquet(folder)
-    chunks = spark.read.schema(CHUNKS).parquet(folder)
-    parts = 1 + (chunks.agg(F.sum("n_words")).first()[0] or 0) // TOGETHER
+    # exchanged once: the words and the places are both taken from here
+    chunks = texts.mapInArrow(lambda batches: word_chunks(batches, size), CHUNKS).repartition("chunk")
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, text in zip(batch["chunk"].to_pylist(), batch["words"].to_pylist()):
-                words = text.split("\n")
+            for chunk, cell in zip(batch["chunk"].to_pylist(), batch["words"]):
+                words = unpacked_words(cell.as_py())
                 part = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words)) * parts >> 32
                 order = np.argsort(part, kind="stable")
                 cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts))
@@ -122,11 +141,11 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
                     "part": pa.array(part[order][cuts[:-1]], pa.int64()),
                     "chunk": pa.array([chunk] * len(own), pa.int64()),
                     "steps": pa.array([packed(np.diff(x, prepend=0)) for x in own], pa.binary()),
-                    "words": pa.array(["\n".join([words[k] for k in x]) for x in own], pa.string()),
+                    "words": pa.array([packed_words([words[k] for k in x]) for x in own], pa.binary()),
                 })
 
     def encoded(table: pa.Table) -> pa.Table:
-        cells = [cell.split("\n") for cell in table["words"].to_pylist()]
+        cells = [unpacked_words(cell) for cell in table["words"].to_pylist()]
         found = pa.array([w for cell in cells for w in cell], pa.string()).dictionary_encode()
         ids_of, distinct = encoder(tokenizer), found.dictionary
         ids = pa.concat_arrays([pa.array(ids_of(distinct.slice(k, 5000).to_pylist()), pa.list_(pa.int32())) for k in range(0, len(distinct), 5000)])
@@ -139,18 +158,19 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
         return pa.table({"chunk": table["chunk"], "steps": table["steps"], "sizes": pa.array(sizes, pa.binary()), "tokens": pa.array(tokens, pa.binary())})
 
     def joined(chunk: pa.Table, words: pa.Table) -> pa.Table:
+        if not len(chunk) or not len(words):
+            raise RuntimeError("the texts came in another order when a task read them again; store them before encoding")
         steps, sizes, tokens = ([unpacked(cell) for cell in words[c].to_pylist()] for c in ("steps", "sizes", "tokens"))
-        where = np.concatenate([np.cumsum(x) for x in steps])
+        where = np.concatenate([np.cumsum(x, dtype=np.int32) for x in steps])
         ids = lists(np.concatenate(tokens), np.concatenate(sizes)).take(pa.array(np.argsort(where)))
         found = ids.take(pa.array(unpacked(chunk["places"][0].as_py())))
         words_before = np.concatenate([[0], np.cumsum(chunk["sizes"][0].values.to_numpy())])
         ends = np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())])[words_before]
         return pa.table({"id": chunk["rows"][0].values, "ids": pa.ListArray.from_arrays(ends.astype(np.int32), found.flatten())})
 
-    words = chunks.select("chunk", "words").mapInArrow(dealt, "part long, chunk long, steps binary, words string")
+    words = chunks.mapInArrow(dealt, "part long, chunk long, steps binary, words binary")
     table = words.groupBy("part").applyInArrow(encoded, "chunk long, steps binary, sizes binary, tokens binary")
-    places = chunks.select("chunk", "rows", "sizes", "places")
-    found = places.groupBy("chunk").cogroup(table.groupBy("chunk")).applyInArrow(joined, "id long, ids array<int>")
+    found = chunks.groupBy("chunk").cogroup(table.groupBy("chunk")).applyInArrow(joined, "id long, ids array<int>")
     return found.withColumnRenamed("id", id_col)
 
 

@@ -19,7 +19,7 @@ def made_up_texts():
     return [None, "", " \n\t ", " lead", "trail ", *texts, texts[0], texts[0]]
 
 
-@pytest.mark.parametrize("chunk, together", [(32 << 20, 500_000), (2000, 50)])
+@pytest.mark.parametrize("chunk, together", [(16 << 20, 24 << 20), (2000, 5000)])
 def test_ids_and_texts_equal_the_library(spark, monkeypatch, chunk, together):
     monkeypatch.setattr(word_table_bpe, "CHUNK", chunk)
     monkeypatch.setattr(word_table_bpe, "TOGETHER", together)
