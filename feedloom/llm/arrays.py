@@ -13,6 +13,12 @@ import numpy as np
 import pyarrow as pa
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine: Spark keeps Python workers, and what they hold, for later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` equal ranges of 64-bit numbers each key lies in."""
     return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)

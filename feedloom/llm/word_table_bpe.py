@@ -31,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedloom.llm.arrays import release_memory
 from feedloom.llm.byte_bpe import vocabulary
 from feedloom.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK = 16 << 20
+CHUNK = 12 << 20
 
 #: Bytes of text for each group of words that one task encodes; the group's words have fewer letters on average.
 TOGETHER = 24 << 20
@@ -103,6 +104,8 @@ def word_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 "places": pa.array([places], pa.binary()),
                 "words": pa.array([packed_words(found.dictionary.take(pa.array(order)).to_pylist())], pa.binary()),
             })
+            del words, found, at, order, rank, places
+            release_memory()
 
 
 def encoder(path: str):
@@ -143,6 +146,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
                     "steps": pa.array([packed(np.diff(x, prepend=0)) for x in own], pa.binary()),
                     "words": pa.array([packed_words([words[k] for k in x]) for x in own], pa.binary()),
                 })
+        release_memory()
 
     def encoded(table: pa.Table) -> pa.Table:
         cells = [unpacked_words(cell) for cell in table["words"].to_pylist()]
@@ -155,6 +159,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
             sizes.append(packed(own.value_lengths().to_numpy()))
             tokens.append(packed(own.flatten().to_numpy()))
             first += len(cell)
+        del cells, found, distinct, ids
+        release_memory()
         return pa.table({"chunk": table["chunk"], "steps": table["steps"], "sizes": pa.array(sizes, pa.binary()), "tokens": pa.array(tokens, pa.binary())})
 
     def joined(chunk: pa.Table, words: pa.Table) -> pa.Table:
@@ -166,6 +172,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
         found = ids.take(pa.array(unpacked(chunk["places"][0].as_py())))
         words_before = np.concatenate([[0], np.cumsum(chunk["sizes"][0].values.to_numpy())])
         ends = np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())])[words_before]
+        del steps, sizes, tokens, where, ids
+        release_memory()
         return pa.table({"id": chunk["rows"][0].values, "ids": pa.ListArray.from_arrays(ends.astype(np.int32), found.flatten())})
 
     words = chunks.mapInArrow(dealt, "part long, chunk long, steps binary, words binary")
@@ -189,6 +197,8 @@ def decode(tokens: DataFrame, tokenizer: str | None = None, ids_col: str = "ids"
             ends = ids.offsets.to_numpy()
             found = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), pieces.take(ids.flatten()))
             yield pc.binary_join(found, " ")
+            del found
+            release_memory()
 
     return tokens.withColumn("decoded", decoded(ids_col))
 
