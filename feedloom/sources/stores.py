@@ -44,6 +44,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, p = _hadoop_path(spark, path)
+    return [str(x.getPath().getName()) for x in fs.listStatus(p) if x.isDirectory() and not x.getPath().getName().startswith("_")]
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None, merge: bool = False) -> DataFrame:
     reader = spark.read
     if schema is not None:

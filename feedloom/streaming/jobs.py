@@ -19,8 +19,9 @@ from feedloom.plans.deals import DEAL_KEYS, SEQUENCE, build_deal_history, curren
 from feedloom.plans.extraction import OUTCOME_COLUMNS, classify_outcomes
 from feedloom.plans.ingest import bronze_table, ingest_files
 from feedloom.session import job_dir
-from feedloom.sources.stores import has_data, read_parquet
-from feedloom.streaming.runner import append_and_rebuild, dynamic_overwrite, read_output, run_available, table_stream
+from feedloom.sources.buckets import read_buckets, replace_buckets
+from feedloom.sources.stores import read_parquet
+from feedloom.streaming.runner import append_and_rebuild, bucket_of, read_output, run_available, store_buckets, table_stream
 
 # ---------------------------------------------------------------- bronze files
 
@@ -64,10 +65,11 @@ def maintain_deal_history(changes: DataFrame, store: str) -> None:
 
 
 def refresh_deal_history(spark: SparkSession, store: str) -> DataFrame:
-    """Full refresh: rebuild the whole history from the retained change log."""
+    """Full refresh: rebuild every key from the retained change log and serve the result in place of the old history."""
+    buckets = store_buckets(spark, f"{store}/log", None)
     log = read_parquet(spark, f"{store}/log").drop("bucket", "batch")
-    dynamic_overwrite(build_deal_history(log).withColumn("bucket", F.lit(0)).checkpoint(eager=True), f"{store}/full", ["bucket"])
-    return read_parquet(spark, f"{store}/full").drop("bucket")
+    replace_buckets(build_deal_history(log).withColumn("bucket", bucket_of(DEAL_KEYS, buckets)), range(buckets), f"{store}/history")
+    return read_output(spark, f"{store}/history", _DEAL_HISTORY_SCHEMA)
 
 
 def deal_history_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,7 +108,7 @@ def maintain_failure_counts(audit: DataFrame, store: str) -> None:
     Failing rows are deduplicated across all batches (no event-time cutoff,
     so late rows for an old day still count) and aggregated per day,
     endpoint and status; each micro-batch merges the updated groups into the
-    day partitions they belong to.  Timestamps enter the digest as UTC text.
+    days they belong to.  Timestamps enter the digest as UTC text.
     """
     # Rows are deduplicated on a SHA-256 digest of all eight columns, so the state store keeps
     # 64 characters per distinct failing row rather than the row (error texts can be long).
@@ -128,12 +130,12 @@ def maintain_failure_counts(audit: DataFrame, store: str) -> None:
         days = [r["day"] for r in updated.select("day").distinct().collect()]  # calendar days touched
         if not days:
             return
+        stored = read_buckets(spark, out, days)
         merged = updated
-        if has_data(spark, out):
-            stored = read_parquet(spark, out).where(F.col("day").isin(days)).select(*_GROUP_KEYS, "run_id", "created_timestamp", "rows")
+        if stored is not None:
             kept = stored.join(updated.select(*_GROUP_KEYS), [stored[k].eqNullSafe(updated[k]) for k in _GROUP_KEYS], "left_anti")
             merged = kept.unionByName(updated)
-        dynamic_overwrite(merged.checkpoint(eager=True), out, ["day"])
+        replace_buckets(merged.withColumn("bucket", F.col("day").cast("string")), days, out)
 
     query = (
         groups.writeStream.outputMode("update")

@@ -54,3 +54,71 @@ def test_bronze_load_that_stopped_before_its_log_is_not_read(spark, scratch):
     spark.read.parquet(feed).drop("batch").write.parquet(f"{feed}/batch=bstopped")
     assert load("20240101", "20240102", "20240103") == 2
     assert ingest.bronze_table(spark, scratch, "feed_a").count() == 3
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_keyed_streams_lose_nothing_at_a_stop(spark, scratch, monkeypatch):
+    """Stopped after the new buckets are written and before they are published, then replayed."""
+    from feedloom.sources import buckets
+    from feedloom.streaming import runner
+
+    def apply(batch_id, rows):
+        log = spark.createDataFrame(rows, "k int, t int")
+        runner.append_and_rebuild(log, batch_id, ["k"], f"{scratch}/log", f"{scratch}/out", lambda x: x.groupBy("k").agg({"t": "max"}).toDF("k", "t"), buckets=2)
+
+    apply(0, [(k, 1) for k in range(6)])
+    before = rows_of(buckets.read_buckets(spark, f"{scratch}/out"))
+    with monkeypatch.context() as patched:
+        patched.setattr(buckets, "write_state", stop)
+        with pytest.raises(RuntimeError):
+            apply(1, [(0, 2)])
+    assert rows_of(buckets.read_buckets(spark, f"{scratch}/out")) == before
+    apply(1, [(0, 2)])
+    apply(1, [(0, 2)])
+    assert {r.k: r.t for r in buckets.read_buckets(spark, f"{scratch}/out").collect()} == {0: 2, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+@pytest.mark.parametrize("job", ["deals", "states", "failures", "outcomes"])
+def test_each_stream_goes_on_after_a_stop(spark, scratch, monkeypatch, sf001, job):
+    from feedloom.plans import audit, deals, extraction
+    from feedloom.sources import buckets
+    from feedloom.streaming import jobs
+    from feedloom.streaming.runner import table_stream
+
+    table, run, out, whole = {
+        "deals": ("deal_changes", jobs.maintain_deal_history, "history", deals.deal_history),
+        "states": ("deal_changes", jobs.maintain_deal_state, "current", deals.deal_current_state),
+        "failures": ("audit_log", jobs.maintain_failure_counts, "groups", None),
+        "outcomes": ("fetch_attempts", jobs.maintain_outcomes, "outcomes", extraction.feed_outcomes),
+    }[job]
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+    if table == "deal_changes":
+        rows = rows.where("txn_id <> '7000001'").limit(1500)
+    rows.repartition(2).write.parquet(f"{scratch}/in/{table}.parquet")
+    source = lambda: table_stream(spark, f"{scratch}/in/{table}.parquet", files_per_trigger=1)
+    publish, calls = buckets.write_state, []
+
+    def second_call_stops(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            stop()
+        publish(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(buckets, "write_state", second_call_stops)
+        with pytest.raises(Exception):
+            run(source(), f"{scratch}/store")
+    run(source(), f"{scratch}/store")
+    found = buckets.read_buckets(spark, f"{scratch}/store/{out}")
+    if job == "failures":
+        want = audit.failure_groups(rows)
+        assert rows_of(found.select(want.columns)) == rows_of(want)
+    else:
+        want = whole(spark, f"{scratch}/in")
+        assert rows_of(found.select(want.columns)) == rows_of(want)
+    if job == "deals":
+        assert rows_of(jobs.refresh_deal_history(spark, f"{scratch}/store").select(want.columns)) == rows_of(want)
+        assert rows_of(buckets.read_buckets(spark, f"{scratch}/store/history").select(want.columns)) == rows_of(want)
