@@ -10,12 +10,10 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import json
-import os
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -78,25 +76,52 @@ def published_table(spark: SparkSession, store: str, schema: StructType | None =
     return read_parquet(spark, f"{store}/data/{state['part']}", schema) if state else None
 
 
-def _last_state(spark: SparkSession, path: str):
-    if not has_data(spark, path):
-        return None
-    return spark.read.schema("number long, record string").parquet(path).orderBy(F.desc("number")).first()
+def _records(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the state records at ``path``."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [str(x.getPath().getName()) for x in fs.listStatus(p)]
+    return sorted(int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit())
 
 
 def write_state(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Append a small state record; the newest one counts."""
-    last = _last_state(spark, path)
-    row = ((last["number"] if last else 0) + 1, json.dumps(record, default=str))
-    spark.createDataFrame([row], "number long, record string").coalesce(1).write.mode("append").parquet(path)
+    """Append a small state record; the newest one counts.
+
+    A record is a JSON file of its own, which gets its name when it is complete.
+    """
+    number = max(_records(spark, path), default=0) + 1
+    fs, draft = _hadoop_path(spark, f"{path}/draft-{uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(json.dumps(record, default=str).encode())
+    stream.close()
+    _, final = _hadoop_path(spark, f"{path}/{number:012d}.json")
+    if not fs.rename(draft, final):
+        raise OSError(f"state record {final} can't be written")
 
 
 def read_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    last = _last_state(spark, path)
-    return json.loads(last["record"]) if last else None
+    numbers = _records(spark, path)
+    if not numbers:
+        return None
+    fs, newest = _hadoop_path(spark, f"{path}/{numbers[-1]:012d}.json")
+    stream = fs.open(newest)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return json.loads(text)
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].startswith(("file:", "hdfs:", "s3", "gs:", "abfs")) else "/".join(
-        p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts)
-    )
+def append_part(df: DataFrame, store: str) -> None:
+    """Add the rows of ``df`` to the table at ``store``, all or none."""
+    spark, part = df.sparkSession, new_part()
+    df.write.parquet(f"{store}/data/{part}")
+    parts = (read_state(spark, f"{store}/state") or {"parts": []})["parts"]
+    write_state(spark, f"{store}/state", {"parts": [*parts, part], "schema": df.schema.jsonValue()})
+
+
+def appended_rows(spark: SparkSession, store: str) -> DataFrame | None:
+    """The rows added by ``append_part``, if there are any."""
+    state = read_state(spark, f"{store}/state")
+    if state is None:
+        return None
+    return spark.read.schema(StructType.fromJson(state["schema"])).parquet(*[f"{store}/data/{part}" for part in state["parts"]])
