@@ -1,20 +1,22 @@
 """History tables that accept batches with wider types or new columns.
 
-The table keeps its schema next to its data.  A batch may add columns (older
-rows read null there) or carry a wider type for an existing column.  Where
-Parquet can read the stored type as the wider one (whole numbers to longer
-whole numbers or doubles, floats to doubles, dates to local timestamps) the
-existing files stay as they are and are read under the widened schema;
-otherwise the existing rows are rewritten once, cast to the new type.
+A batch row replaces the stored row with the same key, or is added.  A batch may add columns (older
+rows read null there) or carry a wider type for a column.  Where Parquet can read the stored type
+as the wider one (whole numbers to longer whole numbers or doubles, floats to doubles, dates to
+local timestamps) the buckets that the batch doesn't touch stay as they are and are read under the
+widened schema; otherwise all rows are written once more, cast to the new type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.sources.stores import new_part, read_state, write_state
+from feedloom.sources.buckets import read_buckets, replace_buckets
+from feedloom.sources.stores import read_state
 
 _WHOLE = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
 # (stored, wider) type pairs Parquet reads in place.
@@ -71,33 +73,45 @@ def widen(old: T.StructType, new: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
+def _as_type(column: Column, old: T.DataType, new: T.DataType) -> Column:
+    """A column under a wider type; a date becomes the UTC midnight with which it begins."""
+    if isinstance(old, T.DateType) and isinstance(new, T.TimestampType):
+        return F.timestamp_seconds(F.unix_date(column).cast("long") * 86_400)
+    return column.cast(new)
+
+
 def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    have = set(df.columns)
+    have = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
-        *[(F.col(f"`{f.name}`") if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[(_as_type(F.col(f"`{f.name}`"), have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
     )
 
 
-def read_widened(spark: SparkSession, store: str) -> DataFrame:
-    """The table under its current (widest) schema."""
+#: Buckets of a new table.
+BUCKETS = 32
+
+
+def merge_widening(batch: DataFrame, store: str, keys: Sequence[str], buckets: int = BUCKETS) -> T.StructType:
+    """Put the rows of ``batch`` into the table at ``store`` by their ``keys``, widening its schema by name.
+
+    Of rows with equal keys in the batch one counts.  Merging a batch again changes nothing.  Returns the new schema.
+    """
+    spark, keys = batch.sparkSession, list(keys)
     state = read_state(spark, f"{store}/state")
-    return spark.read.schema(T.StructType.fromJson(state["schema"])).parquet(*[f"{store}/data/{part}" for part in state["parts"]])
-
-
-def append_widening(batch: DataFrame, store: str) -> T.StructType:
-    """Append ``batch`` to the table at ``store``, widening its schema by name; returns the new schema."""
-    spark = batch.sparkSession
-    state = read_state(spark, f"{store}/state") or {"parts": []}
-    schema, parts = batch.schema, state["parts"]
-    rows = batch
-    if parts:
-        old = T.StructType.fromJson(state["schema"])
-        schema = widen(old, batch.schema)
-        rows = _cast_to(batch, schema)
-        changed = [(f.dataType, schema[f.name].dataType) for f in old.fields if f.dataType != schema[f.name].dataType]
-        if any((a.typeName(), b.typeName()) not in _READABLE for a, b in changed):
-            rows, parts = _cast_to(read_widened(spark, store), schema).unionByName(rows), []
-    part = new_part()
-    rows.write.parquet(f"{store}/data/{part}")
-    write_state(spark, f"{store}/state", {"schema": schema.jsonValue(), "parts": [*parts, part]})
+    old = T.StructType.fromJson(state["schema"]) if state else batch.schema
+    buckets = state["buckets"] if state else buckets
+    schema = widen(old, batch.schema)
+    placed = F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
+    rows = _cast_to(batch, schema).dropDuplicates(keys).withColumn("bucket", placed)
+    changed = [(f.name, f.dataType.typeName(), schema[f.name].dataType.typeName()) for f in old.fields if f.dataType != schema[f.name].dataType]
+    if any(name in keys or (a, b) not in _READABLE for name, a, b in changed):
+        touched = range(buckets)
+    else:
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most one row for each bucket
+    stored = read_buckets(spark, store, touched)
+    if stored is not None:
+        same_key = [F.col(f"a.`{k}`").eqNullSafe(F.col(f"b.`{k}`")) for k in keys]
+        kept = _cast_to(stored, schema).alias("a").join(rows.select(*keys).alias("b"), same_key, "left_anti")
+        rows = rows.unionByName(kept.withColumn("bucket", placed))
+    replace_buckets(rows, touched, store, buckets=buckets)
     return schema

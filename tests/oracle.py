@@ -23,6 +23,9 @@ TABLES = [
     "crm_contacts",
     "advisor_vehicle",
     "advisor_overall",
+    "feed_responses",
+    "holding_history",
+    "holding_batch",
 ]
 
 
