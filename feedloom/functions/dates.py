@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def on_utc_day(ts: Column | str, day: dt.date) -> Column:
+    """Whether a timestamp lies on a UTC day, as a range of constants that a scan can use to skip rows."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return (_col(ts) >= F.lit(start)) & (_col(ts) < F.lit(start + dt.timedelta(days=1)))
+
+
 def parse_date_lenient(text: Column | str) -> Column:
     """An ISO date, else ``M/d/yyyy``, else null; impossible days are null."""
     c = _col(text)

@@ -16,6 +16,15 @@ def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return cond
 
 
+def same_known_key(left: Column, right: Column, spread: Column) -> Column:
+    """Condition of a left join on a key that many left rows lack.
+
+    Rows without a key match nothing, but a join on the key alone would send them all to one task.
+    Here they are dealt out by ``spread``, any left column with many values.
+    """
+    return (left == right) & (F.when(left.isNull(), F.xxhash64(spread)).otherwise(0) == F.when(right.isNotNull(), 0))
+
+
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in ``order`` (``row_number() == 1``).
 

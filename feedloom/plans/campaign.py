@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dates import parse_date_lenient
 from feedloom.functions.text import numeric_key
-from feedloom.operators.rows import broadcast_if_small, latest_by
+from feedloom.operators.rows import broadcast_if_small, latest_by, same_known_key
 from feedloom.operators.tiles import exact_ntile
 from feedloom.plans.campaign_tables import CAMPAIGN_OVERALL, CAMPAIGN_VEHICLE, FIRM_ATTRIBUTES
 from feedloom.session import job_dir, read_table
@@ -32,16 +32,6 @@ HOUSE_PREFIX = "House"
 VEHICLE_QUINTILE = "1031/oz_quintile"
 VEHICLE_RANK = "1031/oz_sales_rank_12mo"
 
-VEHICLE_METRICS = [
-    "sales_rank_90day", "sales_score_90day", "sales_rank_180day", "sales_score_180day",
-    "sales_rank_12mo", "sales_score_12mo", "sales_12mo", "sales_frequency",
-    "last_purchase", "max_purchase", "new_manager", "rank_aum", "aum_score", "aum",
-    "reds_rank_90day", "reds_score_90day", "reds_rank_180day", "reds_score_180day",
-    "reds_rank_12mo", "reds_score_12mo", "reds_12mo", "reds_frequency",
-    "last_red", "max_red", "sales_growth_yr", "sales_momentum_score",
-]
-
-
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -211,7 +201,8 @@ def vehicle_campaign_all_segments(spark: SparkSession, tables: str) -> DataFrame
     """Every month and product segment scored at once with the vehicle quintile."""
     v = read_table(spark, tables, "advisor_vehicle")
     groups = ["as_of_date", "asset_class", "vehicle_wrapper"]
-    tiled = exact_ntile(v, 5, vehicle_order(), partition_by=groups, name="__tile")
+    narrow = v.select(*groups, "contact_id", "crd_number", "sales_rank_12mo", "rank_aum")  # rows are sorted and stored
+    tiled = exact_ntile(narrow, 5, vehicle_order(), partition_by=groups, name="__tile")
     return tiled.select(
         *groups,
         "contact_id",
@@ -278,9 +269,9 @@ def overall_campaign_from(
         _q(VEHICLE_QUINTILE).alias("__v_quintile"),
     )
     joined = (
-        o.join(pw, numeric_key(F.col("o.firm_crd")) == pw["__pw_key"], "left")
-        .join(cl, numeric_key(F.col("o.crd_number")) == cl["__cl_key"], "left")
-        .join(v, numeric_key(F.col("o.crd_number")) == v["__v_key"], "left")
+        o.join(pw, same_known_key(numeric_key(F.col("o.firm_crd")), pw["__pw_key"], F.col("o.contact_id")), "left")
+        .join(cl, same_known_key(numeric_key(F.col("o.crd_number")), cl["__cl_key"], F.col("o.contact_id")), "left")
+        .join(v, same_known_key(numeric_key(F.col("o.crd_number")), v["__v_key"], F.col("o.contact_id")), "left")
     )
     enriched = not_house(joined).select(
         F.col("o.*"),
@@ -410,7 +401,7 @@ def overall_quintile_rows(inputs: dict[str, DataFrame]) -> DataFrame:
     )
     joined = overall.join(
         firms, (F.col("as_of_date") == F.col("__f_as_of")) & (numeric_key(F.col("firm_crd")) == F.col("__f_key")), "left"
-    ).checkpoint(eager=True)
+    ).select("as_of_date", "contact_id", "crd_number", "firm_crd", "funds_available", "rank_aum").checkpoint(eager=True)
     scored = add_overall_quintile(joined, ["as_of_date"])
     return scored.select(
         "as_of_date", "contact_id", "crd_number", "firm_crd", "funds_available", "rank_aum", "overall_alt_quintile"
@@ -456,7 +447,7 @@ def advisor_match_coverage(spark: SparkSession, tables: str) -> DataFrame:
     vehicle_keys = oz.select(F.col("as_of_date").alias("__va"), numeric_key("crd_number").alias("__vk")).where("__vk IS NOT NULL").distinct()
     flagged = (
         overall.join(firm_keys, (F.col("as_of_date") == F.col("__fa")) & (numeric_key(F.col("firm_crd")) == F.col("__fk")), "left")
-        .join(contact_keys, numeric_key(F.col("crd_number")) == F.col("__ck"), "left")
+        .join(contact_keys, same_known_key(numeric_key(F.col("crd_number")), F.col("__ck"), F.col("contact_id")), "left")
         .join(vehicle_keys, (F.col("as_of_date") == F.col("__va")) & (numeric_key(F.col("crd_number")) == F.col("__vk")), "left")
     )
     return flagged.groupBy("as_of_date").agg(

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from feedloom.operators.history import END, START, drop_null_keys
 from feedloom.operators.rows import greatest_per_group
 from feedloom.session import job_dir, read_table
+from feedloom.sources.buckets import read_buckets, replace_buckets
 from feedloom.sources.stores import has_data, publish_table, published_table
+from feedloom.streaming.runner import bucket_of
 
 # Each object's table, and the column that names its records.
 NAMES = {"crm_accounts": "Name", "crm_contacts": "LastName", "crm_record_types": "Name"}
@@ -33,16 +35,27 @@ def latest_records(states: DataFrame) -> DataFrame:
     return greatest_per_group(drop_null_keys(states, ["Id"]), ["Id"], rank, rest).select(*states.columns)
 
 
-def update_replica(states: DataFrame, store: str) -> DataFrame:
+#: Buckets of a replica; an update writes those again whose records have new states.
+BUCKETS = 64
+
+
+def update_replica(states: DataFrame, store: str, buckets: int = BUCKETS) -> DataFrame:
     """Bring the replica at ``store`` up to date with newly captured states, and return it.
 
-    The latest state of deleted records is kept beside the replica, so an older state that
-    arrives late does not bring a record back.
+    The latest state of deleted records is kept in the store, hidden from the replica, so an older
+    state that arrives late does not bring a record back.
     """
-    known = published_table(states.sparkSession, f"{store}/latest", states.schema)
-    latest = publish_table(latest_records(states if known is None else known.unionByName(states)), f"{store}/latest")
+    spark = states.sparkSession
+    newest = latest_records(states).withColumn("bucket", bucket_of(["Id"], buckets)).checkpoint(eager=True)
+    touched = [r["bucket"] for r in newest.select("bucket").distinct().collect()]  # at most one row for each bucket
+    known = read_buckets(spark, store, touched)
+    if touched or known is None:
+        rows = newest.drop("bucket")
+        latest = rows if known is None else latest_records(known.unionByName(rows))
+        replace_buckets(latest.withColumn("bucket", bucket_of(["Id"], buckets)), touched, store)
+    latest = read_buckets(spark, store)
     shown = latest.where("IsDeleted is null or not IsDeleted") if "IsDeleted" in latest.columns else latest
-    return publish_table(shown.drop(START, END), f"{store}/replica")
+    return shown.drop(START, END)
 
 
 def latest_replicas(spark: SparkSession, tables: str, names: Mapping[str, str] = NAMES) -> DataFrame:

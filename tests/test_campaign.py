@@ -83,3 +83,35 @@ def test_distinct_investor_estimates_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for month, n in exact.items():
         assert abs(got[month] - n) <= 0.05 * n
+
+
+def test_overall_slice_and_both_quintiles(spark, sf001):
+    """Twelve made-up advisors of one month: joins by number, house accounts, eligibility, ties."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    month = dt.date(2025, 6, 30)
+    # contact, advisor number, firm number, name, rank by assets
+    rows = [(k, f" 00{k}", 1, "Ann", float(k)) for k in range(1, 8)]
+    rows += [(8, "8", 2, "No funds", 1.0), (9, "9", 3, "Unknown firm", 2.0), (10, "n/a", 1, None, None), (11, None, 1, "House 11", 1.0), (12, "12", 1, "house 12", 7.0)]
+    base = spark.createDataFrame(rows, "contact_id int, crd_number string, firm_crd long, contact_name string, rank_aum double").withColumn("as_of_date", F.lit(month))
+    schema = spark.read.parquet(f"{sf001}/advisor_overall.parquet").schema
+    overall = base.select(*[(F.col(f.name) if f.name in base.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    overall = overall.unionByName(overall.limit(3).withColumn("as_of_date", F.lit(dt.date(2025, 5, 31))))
+    firms = spark.createDataFrame([("1", "OZ Fund"), ("2", "#N/A")], "firm_crd string, funds_available string").select(
+        F.lit(month).alias("as_of_date"), "*", F.lit(2.5).alias("total_fund_commitments_($mn)"),
+        *[F.lit(None).cast("date").alias(c) for c in ("last_activity", "last_appointment_date")], F.lit("Bank").alias("institution_record_type"),
+    )
+    identity = spark.createDataFrame([("1.0", "X"), ("2", "C2")], "crd_number string, sf_18_digit_id string")
+    vehicle = spark.createDataFrame([("1", 30.0), ("2", 10.0), ("3", None), ("8", 20.0)], "crd_number string, sales_rank_12mo double").select(
+        F.lit(month).alias("as_of_date"), "*", F.lit("A").alias("asset_class"), F.lit("W").alias("vehicle_wrapper"), F.lit(1).alias(campaign.VEHICLE_QUINTILE)
+    )
+    found = {int(r.contact_id): r for r in campaign.overall_campaign_from(overall, firms, identity, vehicle, month).collect()}
+    assert set(found) == {*range(1, 11), 12}
+    # seven ranked advisors of firms with funds, and number 12, which shares the last rank
+    assert {k: r.overall_alt_quintile for k, r in found.items()} == {1: 5, 2: 5, 3: 4, 4: 4, 5: 3, 6: 3, 7: 2, 12: 1, 8: None, 9: None, 10: None}
+    assert {k: r[campaign.VEHICLE_RANK] for k, r in found.items() if r[campaign.VEHICLE_RANK] is not None} == {1: 30.0, 2: 10.0, 3: 0.0, 8: 20.0}
+    assert {k: r[campaign.VEHICLE_QUINTILE] for k, r in found.items() if r[campaign.VEHICLE_QUINTILE]} == {3: 5, 2: 4, 8: 3, 1: 2}
+    assert found[2].sf_18_digit_id == "C2" and found[1].sf_18_digit_id is None and found[8].Institution_Type == "Bank" and found[9].Institution_Type is None
+    assert found[10].alt_user == "" and found[7].alt_user == "Y" and found[1].crd_number == 1 and found[10].crd_number is None

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from feedloom.plans import crm_tables, deals
-from feedloom.sources.stores import publish_table, published_table
+from feedloom.sources.stores import publish_table, published_table, read_state
 
 
 def day(n, year=2024):
@@ -23,6 +23,16 @@ def test_late_states_do_not_bring_records_back(spark, scratch):
     assert update(a1, b1) == [("b", "new")]
 
 
+def test_an_update_rewrites_only_its_buckets(spark, scratch):
+    schema = "Id string, Name string, SystemModstamp timestamp, __START_AT timestamp, __END_AT timestamp"
+    crm_tables.update_replica(spark.createDataFrame([(str(k), "old", day(1), day(1), None) for k in range(200)], schema), scratch, buckets=16)
+    before = read_state(spark, f"{scratch}/state")["parts"]
+    found = crm_tables.update_replica(spark.createDataFrame([("7", "new", day(2), day(2), None)], schema), scratch, buckets=16)
+    after = read_state(spark, f"{scratch}/state")["parts"]
+    assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
+    assert found.count() == 200 and [r.Id for r in found.where("Name = 'new'").collect()] == ["7"]
+
+
 def test_archiving_keeps_the_whole_history(spark, scratch):
     rows = [("a", day(1), day(2)), ("a", day(2), day(1, 2025)), ("a", day(1, 2025), None), ("b", day(3), day(4)), ("b", day(3), day(4))]
     live, archive = f"{scratch}/live", f"{scratch}/archive"

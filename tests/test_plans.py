@@ -1,6 +1,9 @@
 """Physical plans: no row-at-a-time Python, no single-task windows over row-level data, pushed filters."""
 
-from feedloom.plans import audit, campaign, deals, funds
+from pyspark.sql import functions as F
+
+from feedloom.operators.rows import same_known_key
+from feedloom.plans import audit, campaign, deals, extraction, funds
 
 
 def plan_of(df):
@@ -31,7 +34,34 @@ def test_history_row_choice_reduces_before_the_shuffle(spark, sf001):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    plan = plan_of(audit.failure_report(spark, sf001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = plan_of(audit.failure_report(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "StringStartsWith(status,FAILED)" in scan
     assert "ReadSchema: struct<endpoint_url:string,status:string,run_id:string,created_timestamp:timestamp>" in scan
+    assert "GreaterThanOrEqual(created_timestamp" in scan and "LessThan(created_timestamp" in scan
+
+
+def test_outcomes_do_not_read_response_bodies(spark, sf001):
+    for frame in (extraction.feed_outcomes(spark, sf001), extraction.retry_outcomes_by_code(spark, sf001)):
+        scans = [line for line in plan_of(frame).splitlines() if "FileScan parquet" in line]
+        assert scans and not any("body" in line for line in scans)
+
+
+def test_rows_without_a_key_do_not_share_a_task(spark):
+    left = spark.range(10_000).selectExpr("id", "if(id % 2 = 0, null, id) as k")
+    right = spark.range(0, 10_000, 3).selectExpr("id as r")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left.join(right, same_known_key(left.k, right.r, left.id), "left")
+        assert joined.count() == 10_000 and joined.where("r is not null").count() == 1667
+        sizes = [r["count"] for r in joined.where("k is null").groupBy(F.spark_partition_id()).count().collect()]
+        plan = plan_of(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert keys.count("CASE WHEN") + keys.count("if (") >= 1 and max(sizes) <= 5000
