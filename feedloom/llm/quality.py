@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedloom.llm.texts import blocks, sums, windows, word_hashes
+from feedloom.llm.arrays import release_memory
+from feedloom.llm.texts import STEP, blocks, sums, windows, word_hashes
 from feedloom.session import read_table
 
 BITS = 15
@@ -79,7 +80,7 @@ def repeated_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def features(texts: pa.Array, weights: np.ndarray) -> pa.Array:
     """The columns of FEATURES for each text."""
     out = []
-    for _, _, data, offsets in blocks(texts):
+    for _, _, data, offsets in blocks(texts, STEP):
         hashes, bounds = word_hashes(data, offsets, fold=False)
         in_words = (data > 32) | (data < 9) | ((data > 13) & (data < 32))
         margin = np.full(len(offsets) - 1, weights[-1])
@@ -110,7 +111,7 @@ def features(texts: pa.Array, weights: np.ndarray) -> pa.Array:
 def _shares(texts: pa.Array) -> pa.Array:
     """Each text's n-grams as a sparse row: bins, and their share among the n-grams of their family."""
     bins, shares = [], []
-    for _, _, data, offsets in blocks(texts):
+    for _, _, data, offsets in blocks(texts, STEP):
         families = ngram_bins(data, offsets)
         for row in range(len(offsets) - 1):
             own = [np.unique(b[ends[row] : ends[row + 1]], return_counts=True) for b, ends in families]
@@ -190,6 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     def shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield _shares(texts)
+            release_memory()
 
     picked = (
         labels.where("doc_id is not null and quality is not null")
@@ -216,6 +218,7 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) ->
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield features(texts, weights)
+            release_memory()
 
     q = docs.withColumn("quality", measured.asNondeterministic()("text"))
     failed = (F.col("quality.n_words") < 50) | (100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words"))
