@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedloom.llm.arrays import release_memory
 from feedloom.session import read_table
 
 #: Splits a text into the pieces that are encoded separately (published with the ranks).
@@ -98,6 +99,8 @@ def encode(docs: DataFrame, ranks: str | None = None, text_col: str = "text") ->
             found = [bpe.encode(x.as_py() or "") for x in texts]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            del found
+            release_memory()
 
     return docs.withColumn("ids", ids(text_col))
 
@@ -111,6 +114,7 @@ def decode(tokens: DataFrame, ranks: str | None = None, ids_col: str = "ids") ->
         bpe = ByteBpe(ranks)
         for lists in batches:
             yield pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in lists], pa.binary())
+            release_memory()
 
     return tokens.withColumn("decoded", decoded(ids_col))
 
