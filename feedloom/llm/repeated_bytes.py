@@ -32,15 +32,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedloom.llm.arrays import ddl, gathered, pack, sorted_runs, unpack
+from feedloom.llm.arrays import ddl, gathered, pack, release_memory, sorted_runs, unpack
 from feedloom.llm.staging import stored
 from feedloom.llm.suffix_array import common_prefixes, inverse_powers, piece_hashes, prefix_hashes, suffix_array
 from feedloom.llm.texts import STEP, blocks, mixed
-from feedloom.session import read_table, shuffle_partitions
+from feedloom.session import read_table
 
 LENGTH = 100
 PIECE = 32
 
+#: Bytes of text for each range of anchors that one task compares.
+RANGE = 12 << 20
+
 #: Contexts of one anchor that are compared in one suffix array at most.
 TOGETHER = 5000
 
@@ -111,6 +114,7 @@ def compare(table: pa.Table) -> pa.Table:
     same_as_first = same_row & (x["id"] == x["id"][head]) & (x["version"] == x["version"][head]) & (x["start"] == x["start"][head])
     kind = np.where(first, np.where(contexts > TOGETHER, 2, 1), 0)
     keep = (~first | (contexts > 1)) & ~same_as_first
+    release_memory()
     return pa.table({
         "anchor": x["anchor"].view(np.int64)[keep], "id": x["id"][keep], "version": x["version"][keep],
         "start": x["start"][keep], "strings": x["strings"][keep].astype(np.int32), "kind": kind[keep].astype(np.int32),
@@ -133,8 +137,9 @@ def send(docs: DataFrame, parts: int) -> DataFrame:
                             n = len(x["start"])
                             yield x | {"id": np.full(n, ids[first + k]), "version": np.full(n, versions[first + k])}
 
-        for x in gathered(found(), 1_000_000):
+        for x in gathered(found(), 300_000):
             yield pack(CONTEXTS, parts, x["anchor"], **x)
+            release_memory()
 
     return docs.mapInArrow(contexts, ddl(CONTEXTS))
 
@@ -173,7 +178,7 @@ def compared_strings(rows: pa.Table) -> pa.Table:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Repeats in ``docs`` (id, version, text) as ``(id, version, start, strings)``, partly overlapping."""
-    parts = shuffle_partitions(docs.sparkSession)
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE
     found = stored(send(docs, parts).groupBy("part").applyInArrow(compare, FOUND), "byte_contexts")
     whole = found.where("kind = 0").select("id", "version", "start", "strings")
     cut = F.struct("anchor", "start", "strings", "kind")
@@ -207,8 +212,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     n = len(hashes)
                     yield {"anchor": hashes, "context": hashes, "start": row["start"] + np.arange(n), "strings": np.ones(n, np.uint8), "id": np.full(n, row["id"]), "version": np.full(n, row["version"])}
 
-        for x in gathered(found(), 1_000_000):
+        for x in gathered(found(), 300_000):
             yield pack(CONTEXTS, parts, x["anchor"], **x)
+            release_memory()
 
     crowded = open_contexts.where("kind = 2").mapInArrow(single, ddl(CONTEXTS)).groupBy("part").applyInArrow(compare, FOUND)
     return whole.unionByName(inside).unionByName(crowded.select("id", "version", "start", "strings"))
