@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
+from feedloom.llm.arrays import release_memory
 from feedloom.llm.byte_bpe import vocabulary
+from feedloom.llm.texts import blocks
 from feedloom.session import job_dir, read_table, shuffle_partitions
 
 TOKENIZER = "word_bpe_49k.json"
@@ -55,17 +57,28 @@ class Words:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end = array("i", [end_id]).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with the end token."""
         if len(self.known) > KNOWN:
             self.known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, array("i", x.ids).tobytes()) for word, x in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+        words = pc.ascii_split_whitespace(texts)  # may give empty words, which have no tokens
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.known]
+        for first in range(0, len(new), 5000):
+            part = new[first : first + 5000]
+            self.known.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+        ids_of = [*map(self.known.__getitem__, distinct), self.end]
+        before = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids_of])]).astype(np.int32)
+        table = pa.ListArray.from_arrays(before, np.frombuffer(b"".join(ids_of), np.int32))
+        ends = np.cumsum(words.value_lengths().to_numpy())
+        places = np.insert(found.indices.to_numpy(), ends, len(distinct))  # the end token follows each text's last word
+        ids = table.take(pa.array(places))
+        word_ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+        cuts = np.concatenate([[0], word_ends[ends + np.arange(1, len(ends) + 1)]])
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), ids.flatten())
 
 
 def write_token_files(
@@ -83,9 +96,11 @@ def write_token_files(
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Words(tokenizer, end_id)
         for texts in batches:
-            found = [x for k in range(0, len(texts), 200) for x in words.encode(pc.fill_null(texts[k : k + 200], "").to_pylist())]
-            ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found], dtype=np.int64)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.int32))
+            texts = pc.fill_null(texts, "")
+            found = [words.encode(texts.slice(first, last - first)) for first, last, _, _ in blocks(texts)]
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
+            del found
+            release_memory()
 
     (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -105,7 +120,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = spark.read.parquet(folder).select(
         "*",
-        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("__file"),
+        # a task's files share its number and are told apart by the end of their names
+        F.struct(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int"), F.col("_metadata.file_name")).alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     )
     files = rows.groupBy("__file").agg(F.sum("n_tokens").alias("__n"))
