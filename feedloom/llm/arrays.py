@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def release_memory() -> None:
@@ -19,6 +21,15 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+#: Bytes of text for each range that one task works on.
+RANGE = 12 << 20
+
+
+def range_count(docs: DataFrame, text_col: str = "text") -> int:
+    """How many ranges to exchange what comes from these texts in, so that a range is as large for any corpus."""
+    return 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // RANGE
+
+
 def ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     """Which of ``parts`` equal ranges of 64-bit numbers each key lies in."""
     return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -48,6 +59,7 @@ def pack(columns: dict[str, str], parts: int, by: np.ndarray, **values: np.ndarr
 
 def unpack(columns: dict[str, str], table: pa.Table) -> dict[str, np.ndarray]:
     """The rows of one range, from all the blocks that were sent to it."""
+    release_memory()  # of the range before
     return {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in columns.items()}
 
 
@@ -60,8 +72,11 @@ def gathered(batches: Iterator[dict[str, np.ndarray]], rows: int = 2_000_000) ->
         if size >= rows:
             yield {name: np.concatenate([x[name] for x in held]) for name in batch}
             held, size = [], 0
+            release_memory()
     if held:
         yield {name: np.concatenate([x[name] for x in held]) for name in held[0]}
+        del held
+        release_memory()
 
 
 def sorted_runs(keys: np.ndarray) -> np.ndarray:

@@ -35,12 +35,17 @@ RANKS = "byte_bpe_50k.tiktoken"
 LEAF = 1 << 13
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ids from a rank file."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class ByteBpe:
     """Encoder and decoder for the rank file at ``path``."""
 
     def __init__(self, path: str, leaf: int = LEAF):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = read_ranks(path)
         self.leaf = leaf
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.base = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -111,9 +116,9 @@ def decode(tokens: DataFrame, ranks: str | None = None, ids_col: str = "ids") ->
 
     @arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(ranks)
+        bytes_of = {rank: token for token, rank in read_ranks(ranks).items()}
         for lists in batches:
-            yield pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in lists], pa.binary())
+            yield pa.array((b"".join(map(bytes_of.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in lists), pa.binary())
             release_memory()
 
     return tokens.withColumn("decoded", decoded(ids_col))

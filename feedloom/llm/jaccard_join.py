@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedloom.llm.arrays import ddl, gathered, pack, sorted_runs, unpack
+from feedloom.llm.arrays import ddl, gathered, pack, range_count, sorted_runs, unpack
 from feedloom.llm.components import components
 from feedloom.llm.staging import stored
 from feedloom.llm.texts import BASE, blocks, mixed, windows, word_hashes
 from feedloom.operators.rows import broadcast_if_small
-from feedloom.session import read_table, shuffle_partitions
+from feedloom.session import read_table
 
 SHINGLE = 5
 
@@ -121,7 +121,7 @@ def segments(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[dict[str, np.nd
 
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Pairs ``(segment, node)`` such that any two similar sets share a segment."""
-    parts = shuffle_partitions(docs.sparkSession)
+    parts = range_count(docs, text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[dict[str, np.ndarray]]:

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedloom.llm.arrays import ddl, gathered, pack, ranges, sorted_runs, unpack
+from feedloom.llm.arrays import ddl, gathered, pack, range_count, ranges, sorted_runs, unpack
 from feedloom.llm.texts import BASE, blocks, mixed, sums, word_hashes
-from feedloom.session import job_dir, read_table, shuffle_partitions
+from feedloom.session import job_dir, read_table
 
 #: Hashes of the end of a text and of what stands before its first word.
 END, START = np.uint64(1), np.uint64(2)
@@ -186,7 +186,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs n-grams of two words at least")
     spark = docs.sparkSession
-    parts = shuffle_partitions(spark)
+    parts = range_count(docs, text_col)
     folder = local_folder(job_dir(spark, "language_model"))
     columns = gram_columns(order)
     sizes = [f"gram{k}_n{j}" for k in range(2, order + 1) for j in range(1, 5)]

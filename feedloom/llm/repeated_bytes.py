@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from feedloom.llm.arrays import ddl, gathered, pack, release_memory, sorted_runs, unpack
+from feedloom.llm.arrays import ddl, gathered, pack, range_count, release_memory, sorted_runs, unpack
 from feedloom.llm.staging import stored
 from feedloom.llm.suffix_array import common_prefixes, inverse_powers, piece_hashes, prefix_hashes, suffix_array
 from feedloom.llm.texts import STEP, blocks, mixed
@@ -41,9 +41,6 @@ from feedloom.session import read_table
 LENGTH = 100
 PIECE = 32
 
-#: Bytes of text for each range of anchors that one task compares.
-RANGE = 12 << 20
-
 #: Contexts of one anchor that are compared in one suffix array at most.
 TOGETHER = 5000
 
@@ -178,7 +175,7 @@ def compared_strings(rows: pa.Table) -> pa.Table:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Repeats in ``docs`` (id, version, text) as ``(id, version, start, strings)``, partly overlapping."""
-    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE
+    parts = range_count(docs)
     found = stored(send(docs, parts).groupBy("part").applyInArrow(compare, FOUND), "byte_contexts")
     whole = found.where("kind = 0").select("id", "version", "start", "strings")
     cut = F.struct("anchor", "start", "strings", "kind")
