@@ -11,6 +11,7 @@ come first; rows that share an id stay next to each other, ordered by a hash of
 """
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -44,11 +45,25 @@ FORMAT = {
 #: Words whose ids a task remembers at most.
 KNOWN = 1_000_000
 
+#: Words of letters that are one piece once they are small, and of marks after them, which are another.
+PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
+
+#: Tokenizer settings that take such words apart like that.
+NORMALIZER = r"""Sequence(normalizers=[NFC(), Replace(pattern=Regex("\s+"), content=" "), Lowercase()])"""
+PIECES = r"""Split(pattern=Regex("'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"), behavior=Removed, invert=True)"""
+
+
+def strings(column: pa.Array) -> list[str]:
+    """Words without spaces as a list; much faster than ``to_pylist``."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), " ")[0].as_py().split(" ") if len(column) else []
+
 
 class Words:
     """Encodes texts word by word, for tokenizers in which no token crosses white space.
 
-    A task remembers the ids of words that it has met, as 32-bit integers.
+    A task remembers the ids of words that it has met, as 32-bit integers.  If the tokenizer
+    takes letters and the marks after them apart, they are remembered separately, and new
+    letters are encoded without its normalizer and pattern, which wouldn't change them.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -58,6 +73,67 @@ class Words:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = array("i", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
+        self.letters = self.for_letters(Tokenizer.from_file(path))
+
+    def for_letters(self, tokenizer):
+        """``tokenizer`` for small letters between spaces, or none if its settings are others."""
+        from tokenizers import pre_tokenizers
+
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+        known_settings = str(tokenizer.normalizer) == NORMALIZER and PIECES in str(tokenizer.pre_tokenizer)
+        if not suffix or not known_settings or not all(re.search("[^A-Za-z][A-Za-z]", x) for x in added):
+            return None
+        vocabulary = tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        tokenizer.normalizer = None
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        return tokenizer
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of any words."""
+        for first in range(0, len(words), 5000):
+            part = words[first : first + 5000]
+            self.known.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Remember the ids of words of small letters, many of which are encoded as one text."""
+        for first in range(0, len(words), 5000):
+            part = words[first : first + 5000]
+            texts = [" ".join(part[k : k + 200]) for k in range(0, len(part), 200)]
+            ids = np.concatenate([np.array(x.ids, np.int32) for x in self.letters.encode_batch_fast(texts, add_special_tokens=False)])
+            ends = (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+            if len(ends) != len(part):
+                self.learn(part)
+                continue
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for word, a, b in zip(part, [0, *ends], ends))
+
+    def table(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these distinct words, and last the end token."""
+        marks = None
+        if self.letters:
+            plain = pc.extract_regex(words, PLAIN)
+            marks = pc.fill_null(pc.struct_field(plain, "marks"), "").dictionary_encode()
+            words = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "letters")), words)
+        words = words.dictionary_encode()
+        distinct = strings(words.dictionary)
+        if self.letters:
+            is_plain = pc.match_substring_regex(words.dictionary, PLAIN).to_numpy(zero_copy_only=False).tolist()
+            self.learn_letters([word for word, x in zip(distinct, is_plain) if x and word not in self.known])
+        rest = strings(marks.dictionary) if marks else []
+        self.learn([word for word in [*distinct, *rest] if word not in self.known])
+        ids_of = [*map(self.known.__getitem__, distinct), *map(self.known.__getitem__, rest), self.end]
+        before = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids_of])]).astype(np.int32)
+        pieces = pa.ListArray.from_arrays(before, np.frombuffer(b"".join(ids_of), np.int32))
+        places = words.indices.to_numpy()
+        if marks:
+            places = np.stack([places, marks.indices.to_numpy() + len(distinct)], 1).ravel()
+        ids = pieces.take(pa.array(np.append(places, len(ids_of) - 1)))
+        step = 2 if marks else 1
+        return pa.ListArray.from_arrays(pa.concat_arrays([ids.offsets[:-1:step], ids.offsets[-1:]]), ids.flatten())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with the end token."""
@@ -65,17 +141,9 @@ class Words:
             self.known.clear()
         words = pc.ascii_split_whitespace(texts)  # may give empty words, which have no tokens
         found = words.flatten().dictionary_encode()
-        distinct = found.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
-        for first in range(0, len(new), 5000):
-            part = new[first : first + 5000]
-            self.known.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
-        ids_of = [*map(self.known.__getitem__, distinct), self.end]
-        before = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids_of])]).astype(np.int32)
-        table = pa.ListArray.from_arrays(before, np.frombuffer(b"".join(ids_of), np.int32))
         ends = np.cumsum(words.value_lengths().to_numpy())
-        places = np.insert(found.indices.to_numpy(), ends, len(distinct))  # the end token follows each text's last word
-        ids = table.take(pa.array(places))
+        places = np.insert(found.indices.to_numpy(), ends, len(found.dictionary))  # the end token follows each text's last word
+        ids = self.table(found.dictionary).take(pa.array(places))
         word_ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
         cuts = np.concatenate([[0], word_ends[ends + np.arange(1, len(ends) + 1)]])
         return pa.ListArray.from_arrays(cuts.astype(np.int32), ids.flatten())

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -212,6 +213,16 @@ def test_byte_bpe_joins_halves_exactly():
         assert bpe.decode(ids) == text.encode()
 
 
+def test_letters_and_the_marks_after_them_are_remembered_separately():
+    tokenizer = byte_bpe.vocabulary(token_files.TOKENIZER)
+    words = token_files.Words(tokenizer, 1)
+    # made up: accents that combine, capitals with odd small forms, digits, contractions, a special token's text
+    texts = pa.array(["Éa,!! éa éA. ÉA it's IT'S! İ! e\u0301!! a=\u0338 a1, ½. K \u212a <|endoftext|>x x<|endoftext|>", "", " \n", "éa"])
+    found = words.encode(texts).to_pylist()
+    assert found == [[i for word in text.as_py().split() for i in words.tokenizer.encode(word, add_special_tokens=False).ids] + [1] for text in texts]
+    assert {"éa", ",!!", "."} <= set(words.known) and not {"Éa,!!", "éA.", "ÉA"} & set(words.known)
+
+
 def test_token_files_round_trip(docs, scratch):
     from tokenizers import Tokenizer
 
