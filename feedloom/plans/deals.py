@@ -147,14 +147,20 @@ def deal_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conflicting_same_day_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Keys that received more than one distinct state on one snapshot date."""
+    """Keys that received more than one distinct state on one snapshot date.
+
+    States and files are counted by 64-bit hashes, so that rows are exchanged without their payload.
+    """
     rows = deal_changes(spark, tables).where(
         F.col("txn_id").isNotNull() & F.col("buyer_investor_id").isNotNull() & F.col(SEQUENCE).isNotNull()
     )
-    state = F.struct(F.col("action"), *[F.col(c) for c in DEAL_PAYLOAD])
-    grouped = rows.groupBy(*DEAL_KEYS, SEQUENCE).agg(
-        F.count_distinct(state).alias("states"),
-        F.count_distinct("_source_file").alias("files"),
+    # a null leaves a hash as it is, so what is null is hashed too
+    state = F.xxhash64(*[x for c in ("action", *DEAL_PAYLOAD) for x in (F.col(c).isNull(), F.col(c))])
+    file = F.when(F.col("_source_file").isNotNull(), F.xxhash64("_source_file"))
+    hashed = rows.select(*DEAL_KEYS, SEQUENCE, state.alias("state"), file.alias("file"))
+    grouped = hashed.groupBy(*DEAL_KEYS, SEQUENCE).agg(
+        F.count_distinct("state").alias("states"),
+        F.count_distinct("file").alias("files"),
         F.count(F.lit(1)).alias("rows"),
     )
     return grouped.where("states > 1")

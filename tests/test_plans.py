@@ -1,5 +1,7 @@
 """Physical plans: no row-at-a-time Python, no single-task windows over row-level data, pushed filters."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from feedloom.operators.rows import same_known_key
@@ -65,3 +67,15 @@ def test_rows_without_a_key_do_not_share_a_task(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     keys = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
     assert keys.count("CASE WHEN") + keys.count("if (") >= 1 and max(sizes) <= 5000
+
+
+def test_conflicting_states_are_exchanged_without_their_payload(spark, scratch):
+    day = dt.date(2025, 1, 1)
+    columns = ["txn_id", "buyer_investor_id", "snapshot_date", "_source_file", "action", *deals.DEAL_PAYLOAD]
+    states = {"1": [("x", None), (None, "x")], "2": [("x", "y"), ("x", "y")], "3": [(None, None), (None, "")]}
+    rows = [(key, "7", day, file, "UPDATED", *state, *[None] * 8) for key, both in states.items() for state, file in zip(both, ("a", None))]
+    spark.createDataFrame(rows, ", ".join(f"{c} {'date' if c == 'snapshot_date' else 'string'}" for c in columns)).write.parquet(f"{scratch}/deal_changes.parquet")
+    found = deals.conflicting_same_day_changes(spark, str(scratch))
+    assert sorted(map(tuple, found.collect())) == [("1", "7", day, 2, 1, 2), ("3", "7", day, 2, 1, 2)]
+    exchanges = [line for line in plan_of(found).splitlines() if "Exchange" in line]
+    assert exchanges and not any(c in line for line in exchanges for c in deals.DEAL_PAYLOAD)
