@@ -53,9 +53,9 @@ def key_rules(keys: list[str] = DEAL_KEYS) -> dict:
     return {f"{k}_not_null": F.col(k).isNotNull() for k in keys}
 
 
-def build_deal_history(changes: DataFrame) -> DataFrame:
-    chosen = choose_change_rows(changes, DEAL_KEYS, SEQUENCE, DEAL_PAYLOAD)
-    return versions_from_changes(chosen, DEAL_KEYS, SEQUENCE, DEAL_PAYLOAD)
+def build_deal_history(changes: DataFrame, keys: list[str] = DEAL_KEYS) -> DataFrame:
+    chosen = choose_change_rows(changes, keys, SEQUENCE, DEAL_PAYLOAD)
+    return versions_from_changes(chosen, keys, SEQUENCE, DEAL_PAYLOAD)
 
 
 def deal_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,14 +77,14 @@ def deal_history_frame(spark: SparkSession, tables: str) -> DataFrame:
     return build_deal_history(deal_changes(spark, tables))
 
 
-def current_state(changes: DataFrame) -> DataFrame:
+def current_state(changes: DataFrame, keys: list[str] = DEAL_KEYS) -> DataFrame:
     """Latest state per key; keys whose latest change is a delete are absent.
 
     One top-1 window per key: the greatest (date, load time, file, delete
     flag, payload) is exactly the day's chosen row of the latest date.
     """
     state = latest_state(
-        changes, DEAL_KEYS, SEQUENCE, DEAL_PAYLOAD, is_delete_action(F.col("action")), [F.col("load_dts"), F.col("_source_file")]
+        changes, keys, SEQUENCE, DEAL_PAYLOAD, is_delete_action(F.col("action")), [F.col("load_dts"), F.col("_source_file")]
     )
     return state.withColumnRenamed(SEQUENCE, "last_changed")
 

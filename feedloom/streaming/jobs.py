@@ -59,7 +59,7 @@ def maintain_deal_history(changes: DataFrame, store: str) -> None:
     """Keep the history current: retain the cleaned log, rebuild the touched key buckets from it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_and_rebuild(_cleaned(batch), batch_id, DEAL_KEYS, f"{store}/log", f"{store}/history", build_deal_history)
+        append_and_rebuild(_cleaned(batch), batch_id, DEAL_KEYS, f"{store}/log", f"{store}/history", lambda rows: build_deal_history(rows, ["bucket", *DEAL_KEYS]))
 
     run_available(changes, handle, f"{store}/checkpoint")
 
@@ -83,7 +83,7 @@ def maintain_deal_state(changes: DataFrame, store: str) -> None:
     older row never overwrites a newer state and a delete hides the key unless a later upsert exists."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_and_rebuild(_cleaned(batch), batch_id, DEAL_KEYS, f"{store}/log", f"{store}/current", current_state)
+        append_and_rebuild(_cleaned(batch), batch_id, DEAL_KEYS, f"{store}/log", f"{store}/current", lambda rows: current_state(rows, ["bucket", *DEAL_KEYS]))
 
     run_available(changes, handle, f"{store}/checkpoint")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.rows import same_known_key
 from feedloom.plans import audit, campaign, deals, extraction, funds
+from feedloom.streaming.runner import bucket_of
 
 
 def plan_of(df):
@@ -79,3 +80,10 @@ def test_conflicting_states_are_exchanged_without_their_payload(spark, scratch):
     assert sorted(map(tuple, found.collect())) == [("1", "7", day, 2, 1, 2), ("3", "7", day, 2, 1, 2)]
     exchanges = [line for line in plan_of(found).splitlines() if "Exchange" in line]
     assert exchanges and not any(c in line for line in exchanges for c in deals.DEAL_PAYLOAD)
+
+
+def test_bucketed_changes_become_history_without_another_exchange(spark, sf001):
+    rows = deals.deal_changes(spark, sf001).withColumn("bucket", bucket_of(deals.DEAL_KEYS, 8)).repartition("bucket")
+    found = deals.build_deal_history(rows, ["bucket", *deals.DEAL_KEYS])
+    assert plan_of(found).count("Exchange") == 1
+    assert found.drop("bucket").exceptAll(deals.build_deal_history(rows.drop("bucket"))).isEmpty()
