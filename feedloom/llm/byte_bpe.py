@@ -34,6 +34,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: Characters (of a text) or bytes (of one piece) that are encoded in one go.
 LEAF = 1 << 13
 
+#: Texts whose results are sent back together.
+ROWS = 1000
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ids from a rank file."""
@@ -93,19 +96,24 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def encoded(batches: Iterator[pa.Array], bpe: ByteBpe) -> Iterator[pa.Array]:
+    """Token ids of batches of texts; a large batch comes back in parts, so that its ids aren't all held at once."""
+    for texts in batches:
+        for first in range(0, len(texts), ROWS):
+            found = [bpe.encode(x.as_py() or "") for x in texts.slice(first, ROWS)]
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            del found
+            release_memory()
+
+
 def encode(docs: DataFrame, ranks: str | None = None, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``ids``: the token ids of ``text_col``."""
     ranks = ranks or vocabulary(RANKS)
 
     @arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(ranks)
-        for texts in batches:
-            found = [bpe.encode(x.as_py() or "") for x in texts]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
-            del found
-            release_memory()
+        yield from encoded(batches, ByteBpe(ranks))
 
     return docs.withColumn("ids", ids(text_col))
 
@@ -118,8 +126,10 @@ def decode(tokens: DataFrame, ranks: str | None = None, ids_col: str = "ids") ->
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = {rank: token for token, rank in read_ranks(ranks).items()}
         for lists in batches:
-            yield pa.array((b"".join(map(bytes_of.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in lists), pa.binary())
-            release_memory()
+            for first in range(0, len(lists), ROWS):
+                part = lists.slice(first, ROWS)
+                yield pa.array((b"".join(map(bytes_of.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in part), pa.binary())
+                release_memory()
 
     return tokens.withColumn("decoded", decoded(ids_col))
 

@@ -213,6 +213,14 @@ def test_byte_bpe_joins_halves_exactly():
         assert bpe.decode(ids) == text.encode()
 
 
+def test_large_batches_of_texts_are_encoded_in_parts():
+    bpe = byte_bpe.ByteBpe(byte_bpe.vocabulary(byte_bpe.RANKS))
+    texts = [None, *(f"text {k}" for k in range(2 * byte_bpe.ROWS))]
+    parts = list(byte_bpe.encoded(iter([pa.array(texts)]), bpe))
+    assert [len(x) for x in parts] == [byte_bpe.ROWS, byte_bpe.ROWS, 1]
+    assert pa.concat_arrays(parts).to_pylist() == [bpe.encode(x or "").tolist() for x in texts]
+
+
 def test_letters_and_the_marks_after_them_are_remembered_separately():
     tokenizer = byte_bpe.vocabulary(token_files.TOKENIZER)
     words = token_files.Words(tokenizer, 1)
