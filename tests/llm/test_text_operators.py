@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from feedloom.llm import (
+    arrays,
     byte_bpe,
     decontaminate,
     jaccard_join,
@@ -183,6 +184,20 @@ def test_language_model_equals_plain_counts_of_each_order(spark, order):
         assert row.lm.score == pytest.approx(want)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_is_the_same_over_many_ranges(spark, monkeypatch, order):
+    rng = random.Random(5)
+    texts = [None, *[" ".join(rng.choice("aaaaaabbcdefghij") for _ in range(rng.randint(1, 30))) for _ in range(80)]]
+    frame = spark.createDataFrame(list(enumerate([*texts, "a zz b a c", "zz zz"])), "doc_id long, text string")
+    one = language_model.train(frame.where("doc_id < 70"), order=order)
+    monkeypatch.setattr(arrays, "RANGE", 100)
+    monkeypatch.setattr(language_model, "OFTEN", 30)
+    many = language_model.train(frame.where("doc_id < 70"), order=order)
+    assert many.parts > 5 and len(many.often) > 5 and many.totals == one.totals
+    found = [by_id(language_model.score(frame, model).select("doc_id", "lm.*")) for model in (one, many)]
+    assert all(found[1][k].score == pytest.approx(row.score) and found[1][k][:4] == row[:4] for k, row in found[0].items())
+
+
 def test_language_model_uses_two_words_of_context(spark):
     texts = ["x a b", "y a c"] * 5
     model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
