@@ -12,7 +12,8 @@ shingles, so they agree on all but a bounded number of segments.  The steps:
 4. The remaining sets spend what they may differ in where it is cheapest: each lists as many
    of its rarest segments as guarantee a match with every partner.  A set with fewer segments
    than that, which only happens to small ones, also lists its segments with one shingle
-   deleted, each of which covers one more difference.
+   deleted, each of which covers one more difference.  Near copies list hundreds of the same
+   segments, so one is kept of all that the same sets list.
 5. Sets that share a listed segment are compared exactly, in rounds.  In each round every
    member is compared only with one member of the segment, and links join components;
    members of one component are never compared again.  Rounds go on until no listed segment
@@ -50,6 +51,9 @@ BANDS = 1.25 ** np.arange(160)
 SEGMENTS = {"segment": "u8", "node": "u8", "mark": "u4"}
 SHARED = {**SEGMENTS, "sets": "u4"}
 
+#: Bytes of text whose segments one task works on; they take several times as much memory.
+SEGMENT_RANGE = 4 << 20
+
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, ascending, and the texts' bounds in them."""
@@ -119,9 +123,17 @@ def segments(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[dict[str, np.nd
             yield {"segment": mixed(total + salt * BASE)[full], "node": nodes[used][own[first]][full], "mark": np.full(full.sum(), 1 + 2 * below, np.uint32)}
 
 
+def told_apart(listed: DataFrame) -> DataFrame:
+    """``listed`` with one segment of all that the same sets list, and none that only one set lists."""
+    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    by_segment = listed.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), *members).where("n > 1")
+    kept = by_segment.groupBy("n", "members0", "members1").agg(F.min("segment").alias("segment"))
+    return listed.join(kept.select("segment"), "segment", "left_semi")
+
+
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Pairs ``(segment, node)`` such that any two similar sets share a segment."""
-    parts = range_count(docs, text_col)
+    """Pairs ``(segment, node)`` such that any two similar sets share a segment, and no two segments have the same sets."""
+    parts = range_count(docs, text_col, SEGMENT_RANGE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[dict[str, np.ndarray]]:
@@ -170,7 +182,7 @@ def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     sent = docs.select(text_col).mapInArrow(cut, ddl(SEGMENTS))
     again = sent.groupBy("part").applyInArrow(shared, ddl(SHARED))
-    return again.groupBy("part").applyInArrow(listed, "segment long, node long").distinct()
+    return told_apart(stored(again.groupBy("part").applyInArrow(listed, "segment long, node long").distinct(), "jaccard_candidates"))
 
 
 SETS = pa.struct([("node", pa.int64()), ("n_shingles", pa.int64()), ("shingles", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])

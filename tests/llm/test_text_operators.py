@@ -87,6 +87,18 @@ def test_components_equal_brute_force(docs):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), root[k]) for k in range(len(sets))}
 
 
+def test_near_copies_share_few_segments(spark):
+    rng = random.Random(3)
+    words = [str(rng.randrange(10**6)) for _ in range(900)]  # made-up texts: one, and two that differ from it in a word each
+    texts = [" ".join(words), " ".join(["new", *words[1:]]), " ".join([*words[:-1], "new"])]
+    found = jaccard_join.candidates(spark.createDataFrame([(k, x, "v", 1) for k, x in enumerate(texts)], SCHEMA)).collect()
+    members = {}
+    for row in found:
+        members.setdefault(row.segment, set()).add(row.node)
+    assert len(set(map(frozenset, members.values()))) == len(members) <= 4
+    assert all(len(sets) > 1 for sets in members.values()) and len(set().union(*members.values())) == 3
+
+
 @pytest.mark.parametrize("together", [5000, 1])
 def test_repeated_bytes_equal_brute_force(docs, monkeypatch, together):
     monkeypatch.setattr(repeated_bytes, "TOGETHER", together)
