@@ -25,9 +25,9 @@ def release_memory() -> None:
 RANGE = 12 << 20
 
 
-def range_count(docs: DataFrame, text_col: str = "text", size: int = RANGE) -> int:
+def range_count(docs: DataFrame, text_col: str = "text", size: int | None = None) -> int:
     """How many ranges to exchange what comes from these texts in, so that a range is as large for any corpus."""
-    return 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // size
+    return 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // (size or RANGE)
 
 
 def ranges(keys: np.ndarray, parts: int) -> np.ndarray:
