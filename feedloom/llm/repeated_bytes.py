@@ -135,7 +135,8 @@ def send(docs: DataFrame, parts: int) -> DataFrame:
                             yield x | {"id": np.full(n, ids[first + k]), "version": np.full(n, versions[first + k])}
 
         for x in gathered(found(), 300_000):
-            yield pack(CONTEXTS, parts, x["anchor"], **x)
+            # anchors are the least of many hashes, so most of them lie in the lowest ranges; mixed again they fill all
+            yield pack(CONTEXTS, parts, mixed(x["anchor"]), **x)
             release_memory()
 
     return docs.mapInArrow(contexts, ddl(CONTEXTS))

@@ -115,6 +115,16 @@ def test_repeated_bytes_equal_brute_force(docs, monkeypatch, together):
     assert {k: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for k, r in found.items()} == want
 
 
+def test_contexts_are_dealt_out_evenly(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(4000)) for _ in range(50)]  # made-up texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("id", "id as version", "text")
+    sizes = Counter()
+    for row in repeated_bytes.send(docs, 20).collect():
+        sizes[row.part] += len(row.strings)
+    assert len(sizes) == 20 and max(sizes.values()) < 2 * sum(sizes.values()) / 20
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(1)
     for _ in range(200):
