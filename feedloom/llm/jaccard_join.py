@@ -16,8 +16,8 @@ shingles, so they agree on all but a bounded number of segments.  The steps:
    segments, so one is kept of all that the same sets list.
 5. Sets that share a listed segment are compared exactly, in rounds.  In each round every
    member is compared only with one member of the segment, and links join components;
-   members of one component are never compared again.  Rounds go on until no listed segment
-   holds two components whose members have not been compared.
+   members of one component are never compared again.  In the last round all sets of different
+   components that share a listed segment are compared, each two in one segment if they share many.
 
 Defined cases: a null text, or one without words, has no shingles and no partner; a text of
 one to four words has its whole sequence as its only shingle.  Rows that share an id are one
@@ -204,6 +204,24 @@ def may_be_similar(other: str) -> Column:
     differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"{other}.{s}"))) for s in SKETCH), F.lit(0))
     return 9 * differ <= F.col("n_shingles") + F.col(f"{other}.n_shingles")
 
+
+#: Near copies list many of the same segments.  Of the segments that a set lists, the least of
+#: each of these shares is kept with it; two sets that have one of them in common meet there only.
+PLACES = [f"place{k}" for k in range(8)]
+
+
+def meeting_places(listed: DataFrame) -> DataFrame:
+    """For each node of ``listed`` the least of its segments in each of the shares."""
+    share = F.pmod("segment", F.lit(len(PLACES)))
+    return listed.groupBy("node").agg(*[F.min(F.when(share == k, F.col("segment"))).alias(p) for k, p in enumerate(PLACES)])
+
+
+def meet_here(other: str) -> Column:
+    """Whether two rows of one segment are to be compared there, and not in another segment that both list."""
+    common = [F.when(F.col(p) == F.col(f"{other}.{p}"), F.col(p)) for p in PLACES]
+    return F.coalesce(*common, "segment") == F.col("segment")
+
+
 #: Rounds in which a segment's sets are compared with one of them, before the rest are paired.
 ROUNDS = 2
 
@@ -243,6 +261,7 @@ def linked(listed: DataFrame, sets: DataFrame) -> DataFrame:
     listed = stored(listed.join(sets.select("node", "n_shingles", *sketch), "node"), "jaccard_listed")
     other = ["node", "root", "n_shingles", *SKETCH]
     for turn in range(ROUNDS + 1):
+        here = F.lit(True)
         now = listed.withColumn("root", F.col("node"))
         if links is not None:
             now = listed.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -252,10 +271,11 @@ def linked(listed: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             sizes = now.groupBy("segment", "root").agg(F.count(F.lit(1)).alias("n"))
             main = sizes.groupBy("segment").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
-            now = now.join(main.where("roots > 1"), "segment")
-            others = now.where("root <> main").select("segment", F.struct(*other).alias("other"))
+            now = now.join(main.where("roots > 1"), "segment").join(meeting_places(listed), "node")
+            others = now.where("root <> main").select("segment", F.struct(*other, *PLACES).alias("other"))
+            here = meet_here("other")
         pairs = (
-            now.join(others.withColumnRenamed("segment", "_segment"), (F.col("segment") == F.col("_segment")) & (F.col("root") != F.col("other.root")) & may_be_similar("other"))
+            now.join(others.withColumnRenamed("segment", "_segment"), (F.col("segment") == F.col("_segment")) & (F.col("root") != F.col("other.root")) & may_be_similar("other") & here)
             .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
             .distinct()
         )

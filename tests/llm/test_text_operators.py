@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedloom.llm import (
@@ -99,6 +100,17 @@ def test_near_copies_share_few_segments(spark):
     assert all(len(sets) > 1 for sets in members.values()) and len(set().union(*members.values())) == 3
 
 
+def test_sets_that_share_many_segments_meet_in_one(spark):
+    rng = random.Random(11)
+    lists = {node: set(rng.sample(range(-60, 60), 100)) for node in range(6)} | {6: {-60, 1}, 7: {1, 500}, 8: {900}}
+    listed = spark.createDataFrame([(s, node) for node, own in lists.items() for s in own], "segment long, node long")
+    rows = listed.join(jaccard_join.meeting_places(listed), "node")
+    other = rows.select(F.col("segment").alias("_segment"), F.struct("node", *jaccard_join.PLACES).alias("other"))
+    met = Counter((r.a, r.b) for r in rows.join(other, F.expr("segment = _segment and node < other.node") & jaccard_join.meet_here("other")).selectExpr("node as a", "other.node as b").collect())
+    assert set(met) == {(a, b) for a in lists for b in lists if a < b and lists[a] & lists[b]}
+    assert all(met[a, b] == 1 for a in range(6) for b in range(a + 1, 6))
+
+
 @pytest.mark.parametrize("together", [5000, 1])
 def test_repeated_bytes_equal_brute_force(docs, monkeypatch, together):
     monkeypatch.setattr(repeated_bytes, "TOGETHER", together)
