@@ -208,7 +208,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
         .select("doc_id", "good", "x.*")
         .toArrow()
     )
-    return fit(rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("good", "ascending")])))
+    rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("good", "ascending")]))
+    weights = fit(rows)
+    del rows
+    release_memory()
+    return weights
 
 
 def score(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:

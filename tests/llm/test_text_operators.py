@@ -164,6 +164,14 @@ def test_quality_model_tells_held_out_rows_apart(spark):
     assert found[998].base_failed and found[999].n_words == 0
 
 
+def test_training_gives_the_memory_of_its_sample_back(spark, monkeypatch):
+    held, before = [], pa.total_allocated_bytes()
+    monkeypatch.setattr(quality, "release_memory", lambda: held.append(pa.total_allocated_bytes()))
+    docs = spark.createDataFrame([(k, f"made up text number {k} " * 20) for k in range(40)], "doc_id long, text string")
+    quality.train(docs, docs.selectExpr("doc_id", "doc_id % 2 as quality"))
+    assert held and held[-1] <= before
+
+
 def test_language_model_counts_and_prefers_seen_pairs(spark):
     texts = ["a b a c", "a b", "b c a b", None]
     model = language_model.train(spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").select("text"))
